@@ -39,3 +39,17 @@ def not_in(col, values) -> "F.Column":
     if not values:
         return F.lit(True)
     return ~col.isin(values)
+
+
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-spread ``df`` over the cluster when it has fewer partitions than cores.
+
+    Used before Python-heavy or I/O-heavy per-row work (HTML parsing,
+    document writes): a single small input split would otherwise run on
+    one core.  Large inputs already have enough partitions and pass
+    through unchanged, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *cols) if cols else df.repartition(target)

@@ -23,7 +23,11 @@ def loaded_keys(reports: DataFrame) -> DataFrame:
 
 def new_reports(records: DataFrame, reports: DataFrame) -> DataFrame:
     """Records with a version id whose (country, version_id) is not loaded yet."""
-    return records.filter(F.col("version_id").isNotNull()).join(loaded_keys(reports), REPORT_KEY, "left_anti")
+    return (
+        records.filter(F.col("version_id").isNotNull())
+        .join(loaded_keys(reports), REPORT_KEY, "left_anti")
+        .select(*records.columns)
+    )
 
 
 def missing_reports(
@@ -78,7 +82,7 @@ def stop_candidates(
         & (F.col("pages") >= 1)
         & F.col("version_id").isNotNull()
     )
-    return with_coverage(rows, company_map, company_info).filter(passes_gate()).drop("covered")
+    return with_coverage(rows, company_map, company_info).filter(passes_gate()).select(*rows.columns)
 
 
 def until_first_seen(candidates: DataFrame, reports: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def universe_gate(records: DataFrame, company_map: DataFrame, company_info: Data
     Only existence matters, so duplicate crosswalk or master rows never
     repeat a record; null company ids fail.
     """
-    return with_coverage(records, company_map, company_info).filter(passes_gate()).drop("covered")
+    return with_coverage(records, company_map, company_info).filter(passes_gate()).select(*records.columns)
 
 
 def global_universe(
@@ -64,7 +64,7 @@ def watchlist_filter(records: DataFrame, watchlist: DataFrame, list_id: str) ->
     members = watchlist.filter(F.col("list_id") == list_id).select("company_id")
     return flag_matches(records, members, ["company_id"], "_listed").filter(
         F.col("_listed") & (F.col("company_id") != NO_COMPANY)
-    ).drop("_listed")
+    ).select(*records.columns)
 
 
 def track_cleanup_candidates(

@@ -29,8 +29,11 @@ class KeyedTable:
     """Parquet table at ``path`` whose rows are identified by ``keys``.
 
     ``partition_by`` lists the key columns used as partitions; when
-    ``bucket_of`` is set a ``bucket`` partition holds
-    ``pmod(xxhash64(bucket_of), buckets)``.
+    ``bucket_of`` is set a ``bucket`` partition holds either
+    ``pmod(xxhash64(bucket_of), buckets)`` (``bucket_mode="hash"``) or
+    ``bucket_of div bucket_width`` (``bucket_mode="range"``).  Range
+    buckets suit ids that grow over time: a batch of new rows touches only
+    the newest partitions, so an upsert rewrites a small part of the table.
     """
 
     def __init__(
@@ -42,6 +45,8 @@ class KeyedTable:
         partition_by: tuple[str, ...] = (),
         bucket_of: str | None = None,
         buckets: int = 16,
+        bucket_mode: str = "hash",
+        bucket_width: int = 100_000,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -49,21 +54,27 @@ class KeyedTable:
         self.keys = tuple(keys)
         self.bucket_of = bucket_of
         self.buckets = buckets
+        self.bucket_mode = bucket_mode
+        self.bucket_width = bucket_width
         self.partition_cols = tuple(partition_by) + ((BUCKET,) if bucket_of else ())
 
     # -- layout ---------------------------------------------------------------------
     def _with_bucket(self, df: DataFrame) -> DataFrame:
         if not self.bucket_of:
             return df
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(self.bucket_of)), F.lit(self.buckets)).cast("int"))
+        if self.bucket_mode == "range":
+            return df.withColumn(BUCKET, F.floor(F.col(self.bucket_of) / F.lit(self.bucket_width)).cast("long"))
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(self.bucket_of)), F.lit(self.buckets)).cast("long"))
 
     def _stored_schema(self) -> T.StructType:
         fields = list(self.schema.fields)
         if self.bucket_of:
-            fields.append(T.StructField(BUCKET, T.IntegerType(), True))
+            fields.append(T.StructField(BUCKET, T.LongType(), True))
         return T.StructType(fields)
 
     def _write(self, df: DataFrame, path: str, mode: str) -> None:
+        if self.partition_cols:
+            df = df.repartition(*self.partition_cols)
         writer = df.write.mode(mode)
         if self.partition_cols:
             writer = writer.partitionBy(*self.partition_cols)
@@ -94,6 +105,8 @@ class KeyedTable:
     def create(self, rows: DataFrame, replace: bool = False) -> "KeyedTable":
         """Write ``rows`` as the table's whole content."""
         data = self._with_bucket(rows.select(*self.schema.fieldNames()))
+        if self.partition_cols:
+            data = data.repartition(*self.partition_cols)
         writer = data.write.mode("overwrite" if replace else "errorifexists")
         if self.partition_cols:
             writer = writer.partitionBy(*self.partition_cols)
@@ -129,17 +142,22 @@ class KeyedTable:
             *self.keys, *[F.col(f"_row.{c}").alias(c) for c in order + others]
         ).select(*self.schema.fieldNames())
 
-    def upsert(self, batch: DataFrame, order: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    def upsert(
+        self, batch: DataFrame, order: list[str] | None = None, batch_is_stable: bool = False
+    ) -> tuple[DataFrame, DataFrame]:
         """Insert or replace rows by key; returns (applied batch, rejected rows).
 
         Rows with a null key column are rejected with ``reason``.  Keys not in
-        the batch keep all their rows, repeated ones included.
+        the batch keep all their rows, repeated ones included.  The reduced
+        batch is staged first unless ``batch_is_stable`` says it was read
+        from a written table (re-reading it then gives the same rows).
         """
         batch = batch.select(*self.schema.fieldNames())
         rejected = batch.filter(~self._key_not_null()).withColumn("reason", F.lit("null_key"))
         valid = batch.filter(self._key_not_null())
         order = list(order or [c for c in self.schema.fieldNames() if c not in self.keys])
-        staged = self._stage(self._with_bucket(self.reduce_batch(valid, order)), "upsert-batch")
+        reduced = self._with_bucket(self.reduce_batch(valid, order))
+        staged = reduced if batch_is_stable else self._stage(reduced, "upsert-batch")
         if not self.exists():
             self._write(staged, self.path, "errorifexists")
             return staged.select(*self.schema.fieldNames()), rejected

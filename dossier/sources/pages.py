@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dossier.config import DEFAULT_COUNTRY_ALIASES, DEFAULT_GRID_ID
+from dossier.functions.joins import spread
 
 # Cell class prefixes of the grid ("<name>-column") and the text column each fills.
 CELL_TEXT_COLUMNS = {
@@ -248,6 +249,8 @@ def parse_pages(pages: DataFrame, grid_id: str = DEFAULT_GRID_ID) -> DataFrame:
     prepared = pages.select(
         *[n for n, _ in PASSTHROUGH if n != "status"], "html", status_column("html", grid_id).alias("status")
     )
+    if not pages.isStreaming:
+        prepared = spread(prepared, "page_id")
     return prepared.mapInArrow(_arrow_parse(grid_id), PARSED_PAGE)
 
 
