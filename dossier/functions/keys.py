@@ -38,4 +38,4 @@ def stem(name: Column | str) -> Column:
 def numeric_id(text: Column | str) -> Column:
     """bigint of all-ASCII-digit text, else null."""
     c = _col(text)
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))

@@ -52,4 +52,4 @@ def safe_title(col: Column | str) -> Column:
 def digits_to_int(col: Column | str) -> Column:
     """The text as an int when it is one or more ASCII digits, else null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))

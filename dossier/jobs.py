@@ -1,7 +1,7 @@
 """Ready-to-run jobs over a folder of input tables: ``job(spark, folder) -> DataFrame``.
 
 Each job reads the tables it needs from ``<folder>/<table>.parquet`` and
-runs one operator or plan with the settings of ``SAMPLE_RUN`` below.  Jobs
+runs one operator or plan with the sample-run settings below.  Jobs
 that write (documents, upserts, CSV files) work on their own copy of the
 target table in a fresh folder under the session's checkpoint folder, so
 the input folder is never modified, and return their result read back
@@ -19,7 +19,7 @@ from dossier.config import BackfillParams, LoadParams
 from dossier.operators import activity, filters, graph, metrics, payloads as pl, reconcile, records, universe
 from dossier.plans import archive, backfill as bf, export, load
 from dossier.schemas import ACCEPTED_COLUMNS
-from dossier.session import new_run_dir
+from dossier.session import new_run_dir, ship_package
 from dossier.sources import archives, pages, warehouse
 from dossier.sources.keyed_table import KeyedTable
 from dossier.sources.store import ObjectStore
@@ -54,6 +54,8 @@ RUN_COUNTRIES = tuple(c for c in COUNTRIES if c != "Philippines")
 LOADED_AT = dt.datetime(2025, 7, 1, 9, 0, 0)
 BASE_URL = "https://research.example.com"
 WATCH_LIST = "India Investible"
+# A daily run's date window with the default two-day lookback.
+WINDOW_AS_OF = dt.date(2025, 3, 31)
 SERIES_FROM, SERIES_TO = dt.date(2025, 1, 1), dt.date(2025, 6, 30)
 TOP_K = 5
 SEARCH_COMPANY = ("Meridian Continental Holdings", 300000000, "India")
@@ -61,6 +63,7 @@ EXPORT_COUNTRIES = ("India", "Thailand", "South Korea", "Hong Kong", "Vietnam")
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
+    ship_package(spark)
     return Tables(spark, folder)
 
 
@@ -148,7 +151,7 @@ def payload_names(spark, folder):
 # -- filters ----------------------------------------------------------------------------
 def date_window(spark, folder):
     t = _t(spark, folder)
-    return filters.date_window(records.report_project(t.listing, LISTING_RUN.as_of), dt.date(2025, 3, 31), 2)
+    return filters.date_window(records.report_project(t.listing, WINDOW_AS_OF), WINDOW_AS_OF, 2)
 
 
 def search_scope(spark, folder):

@@ -50,9 +50,10 @@ def report_files(payloads: DataFrame) -> DataFrame:
     )
 
 
-STATUS_BY_KIND = F.when(F.col("_kind") == 1, "ready").when(F.col("_kind") == 2, "needs_conversion").when(
-    F.col("_kind") == 3, "rejected"
-)
+def status_by_kind():
+    """File kind to route: 1 PDF is ready, 2 office needs conversion, 3 HTML is rejected."""
+    kind = F.col("_kind")
+    return F.when(kind == 1, "ready").when(kind == 2, "needs_conversion").when(kind == 3, "rejected")
 
 
 def file_choice(payloads: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def file_choice(payloads: DataFrame) -> DataFrame:
             F.col("_b.path").alias("path"),
             F.col("_b.length").alias("length"),
         )
-        .withColumn("status", STATUS_BY_KIND)
+        .withColumn("status", status_by_kind())
         .drop("_kind")
     )
 

@@ -56,20 +56,22 @@ def missing_reports(
     return with_coverage(absent, company_map, company_info).filter(passes_gate()).select(*CATALOG_COLUMNS)
 
 
-BACKFILL_ORDER = [
-    F.col("date_published").desc_nulls_last(),
-    F.col("version_id").asc_nulls_last(),
-    F.col("country").asc_nulls_last(),
-    F.col("company_id").asc_nulls_last(),
-    F.col("headline").asc_nulls_last(),
-]
+def backfill_order() -> list:
+    """Newest first, then version id, country, company id and headline (nulls last)."""
+    return [
+        F.col("date_published").desc_nulls_last(),
+        F.col("version_id").asc_nulls_last(),
+        F.col("country").asc_nulls_last(),
+        F.col("company_id").asc_nulls_last(),
+        F.col("headline").asc_nulls_last(),
+    ]
 
 
 def backfill_batch(missing: DataFrame, n: int) -> DataFrame:
     """The first ``n`` missing reports in a fixed total order (a top-k, not a sort)."""
     if n <= 0:
         return missing.limit(0)
-    return missing.orderBy(*BACKFILL_ORDER).limit(n)
+    return missing.orderBy(*backfill_order()).limit(n)
 
 
 def stop_candidates(

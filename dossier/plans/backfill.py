@@ -13,7 +13,7 @@ from dossier.config import BackfillParams, LoadParams
 from dossier.functions.keys import object_key
 from dossier.operators.metrics import MISSING_BUCKET, elapsed_columns
 from dossier.operators.payloads import file_choice
-from dossier.operators.reconcile import BACKFILL_ORDER, REPORT_KEY, backfill_batch, missing_reports
+from dossier.operators.reconcile import backfill_order, REPORT_KEY, backfill_batch, missing_reports
 from dossier.plans.load import _materialize, daily_ingest, store_and_upsert
 from dossier.sources.keyed_table import KeyedTable
 from dossier.sources.store import ObjectStore
@@ -53,7 +53,7 @@ def backfill(
         params.start_date, params.excluded_contributors, params.excluded_version_ids,
     )
     batch = _materialize(backfill_batch(missing, params.n), f"{work_dir}/batch")
-    first = Window.partitionBy(*REPORT_KEY).orderBy(*BACKFILL_ORDER)
+    first = Window.partitionBy(*REPORT_KEY).orderBy(*backfill_order())
     files = file_choice(payloads).select("version_id", F.col("status").alias("file_status"), "path")
     candidates = (
         batch.withColumn("_n", F.row_number().over(first))

@@ -7,7 +7,11 @@ executor can reach.  A job never invents a machine-local folder.
 
 from __future__ import annotations
 
+import io
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -32,7 +36,11 @@ def build_session(master: str | None = None, app_name: str = "dossier", **conf:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
+
+    A ``local`` session without one (a test or a laptop run) gets a fresh
+    temporary folder; on a cluster the setting is required.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -41,11 +49,47 @@ def work_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="dossier-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
     )
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (like ``--py-files``).
+
+    The package is zipped once per application into the shared work
+    folder and added with ``addPyFile``.  Skipped when the package is
+    already installed where the workers run (the usual cluster setup),
+    which a deployment signals with ``spark.dossier.installed=true``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED or sc.getConf().get("spark.dossier.installed", "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = f"{new_run_dir(spark, 'package')}/dossier.zip"
+    from dossier.sources.filesystem import open_fs
+
+    fs, path = open_fs(target)
+    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(path) as stream:
+        stream.write(buffer.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder path that no earlier run used, under the shared work folder."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from dossier.config import LoadParams
 from dossier.operators.records import typed_rows
 from dossier.plans.evaluate import evaluate
-from dossier.plans.load import split_pages, store_and_upsert
+from dossier.plans.load import split_pages, store_documents, upsert_stored
 from dossier.schemas import ACCEPTED_COLUMNS, ACCEPTED_DDL, RESULT_PAGES
 from dossier.session import new_run_dir
 from dossier.sources.filesystem import open_fs
@@ -86,12 +86,13 @@ class IncrementalIngest:
             self.select_rows(pages, work).write.mode("overwrite").parquet(frozen)
         return self.spark.read.parquet(frozen)
 
+    def write_documents(self, accepted: DataFrame, epoch: int) -> DataFrame:
+        """Write the batch's documents (identical bytes on a replay)."""
+        return store_documents(accepted, self.payloads, self.store, new_run_dir(self.spark, f"stream-docs-{epoch}"))
+
     def apply(self, accepted: DataFrame, epoch: int) -> None:
         """Documents first, then the upsert."""
-        store_and_upsert(
-            accepted, self.payloads, self.target, self.store,
-            new_run_dir(self.spark, f"stream-apply-{epoch}"), self.loaded_at,
-        )
+        upsert_stored(self.write_documents(accepted, epoch), self.target, self.loaded_at)
 
     def process_batch(self, pages: DataFrame, epoch: int) -> None:
         if exists(self._commit_marker(epoch)):
