@@ -19,18 +19,47 @@ def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFr
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
+# Number of join groups rows that can never match are scattered over.
+SPREAD_GROUPS = 4096
+SPREAD = "_spread"
+
+
+def spread_key(never_matches, *cols: str):
+    """0 for rows that may match; a hash of ``cols`` for rows that never match.
+
+    Added to a shuffle join's key, it scatters a hot group of unmatched rows
+    (no version id, no single company) over many tasks, while rows that can
+    match keep the plain key's partitioning.
+    """
+    return F.when(never_matches, F.pmod(F.xxhash64(*cols), F.lit(SPREAD_GROUPS))).otherwise(F.lit(0)).cast("long")
+
+
 def flag_matches(
-    fact: DataFrame, keys_df: DataFrame, keys: list[str], flag: str, max_rows: int = MAX_BROADCAST_ROWS
+    fact: DataFrame,
+    keys_df: DataFrame,
+    keys: list[str],
+    flag: str,
+    max_rows: int = MAX_BROADCAST_ROWS,
+    never_matches=None,
+    spread_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """``fact`` plus boolean ``flag``: whether its key occurs in ``keys_df``.
 
     Duplicates in ``keys_df`` never repeat a fact row; the lookup side is
-    broadcast only when its size is checked.
+    broadcast only when its size is checked.  When it is too large,
+    ``never_matches`` rows are scattered with a spread key (see
+    ``spread_key``) so that a hot unmatched group does not land in one task.
     """
     lookup = keys_df.select(*keys).dropna().distinct().withColumn(flag, F.lit(True))
-    return fact.join(sized_broadcast(lookup, max_rows), keys, "left").withColumn(
-        flag, F.coalesce(F.col(flag), F.lit(False))
-    )
+    if fits_broadcast(lookup, max_rows):
+        joined = fact.join(F.broadcast(lookup), keys, "left")
+    elif never_matches is not None:
+        joined = fact.withColumn(SPREAD, spread_key(never_matches, *spread_by)).join(
+            lookup.withColumn(SPREAD, F.lit(0).cast("long")), keys + [SPREAD], "left"
+        ).drop(SPREAD)
+    else:
+        joined = fact.join(lookup, keys, "left")
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def not_in(col, values) -> "F.Column":

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MISSING_BUCKET = "missing"
@@ -38,10 +38,10 @@ def country_counts(spark: SparkSession, reports: DataFrame, countries, start, en
 def with_share(counts: DataFrame) -> DataFrame:
     """Adds ``total`` and ``share_pct`` = round(100 n / total, 2), null for a zero total.
 
-    The total is one global sum over a handful of rows (one per country).
+    The total is a window sum over all rows; there is one row per requested
+    country, so the single window partition stays tiny.
     """
-    total = counts.agg(F.sum("n").alias("total"))
-    return counts.crossJoin(F.broadcast(total)).withColumn(
+    return counts.withColumn("total", F.sum("n").over(Window.partitionBy())).withColumn(
         "share_pct",
         F.when(F.col("total") > 0, F.round(F.col("n") * F.lit(100.0) / F.col("total"), 2)),
     ).withColumn("total", F.col("total").cast("bigint"))

@@ -24,8 +24,18 @@ def coverage_pairs(company_map: DataFrame, company_info: DataFrame) -> DataFrame
 
 
 def with_coverage(records: DataFrame, company_map: DataFrame, company_info: DataFrame) -> DataFrame:
-    """Records plus ``covered``: the company is mapped and listed in the row's country."""
-    return flag_matches(records, coverage_pairs(company_map, company_info), ["company_id", "country"], "covered")
+    """Records plus ``covered``: the company is mapped and listed in the row's country.
+
+    Rows about no single company (-1) or without an id never match; if the
+    coverage table is too large to broadcast they are scattered instead of
+    forming one hot join group.
+    """
+    never = F.col("company_id").isNull() | (F.col("company_id") == NO_COMPANY)
+    spread_by = tuple(c for c in ("page_id", "row_idx", "version_id", "headline") if c in records.columns)
+    return flag_matches(
+        records, coverage_pairs(company_map, company_info), ["company_id", "country"], "covered",
+        never_matches=never, spread_by=spread_by,
+    )
 
 
 def passes_gate():

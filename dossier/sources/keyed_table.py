@@ -6,9 +6,11 @@ country and a hash bucket of the version id), so an update never moves a
 row to another partition.  A change is computed with an anti-join and a
 union over the touched partitions, staged under the shared work folder
 (the target cannot be overwritten while it is being read), and then
-written back with dynamic partition overwrite.  The table has a single
-writer and a change is not atomic across partitions; replaying the same
-change is harmless.
+written back with dynamic partition overwrite.  A batch of only new
+keys (the usual daily load) is appended to the touched partitions instead.
+The table has a single writer and a change is not atomic across
+partitions; replaying the same change is harmless, since its keys then
+exist and the merge path replaces them with the same rows.
 """
 
 from __future__ import annotations
@@ -164,8 +166,13 @@ class KeyedTable:
         touched = staged.select(*self.partition_cols).distinct().collect()
         if touched:
             existing = self._read_stored().filter(self._touched_filter(touched))
-            merged = existing.join(staged.select(*self.keys), list(self.keys), "left_anti").unionByName(staged)
-            self._write(self._stage(merged, "upsert-merge"), self.path, "overwrite")
+            clash = existing.select(*self.keys).join(staged.select(*self.keys), list(self.keys), "left_semi")
+            if clash.limit(1).count() == 0:
+                # Only new keys: add files to the partitions instead of rewriting them.
+                self._write(staged, self.path, "append")
+            else:
+                merged = existing.join(staged.select(*self.keys), list(self.keys), "left_anti").unionByName(staged)
+                self._write(self._stage(merged, "upsert-merge"), self.path, "overwrite")
         return staged.select(*self.schema.fieldNames()), rejected
 
     def delete(self, key_values: DataFrame, column: str) -> DataFrame:
