@@ -29,6 +29,11 @@ class LoadParams:
     grid_id: str = DEFAULT_GRID_ID
     country_aliases: tuple[tuple[str, str], ...] = DEFAULT_COUNTRY_ALIASES
     strict_scope: bool = False
+    # Limit the load to companies on this saved list (needs the watchlist table).
+    watch_list: str | None = None
+    # Reproduce the portal scan that stops at the first report already held:
+    # rows listed after it in the same capture run are not loaded.
+    stop_at_known: bool = False
 
 
 @dataclass(frozen=True)

@@ -182,3 +182,35 @@ def test_approximate_aggregates_within_bounds(spark, odd, data_root):
         for q, got in ((0.5, r.p50), (0.95, r.p95)):
             ranks = [i for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(i - q * (n - 1)) for i in ranks) <= max(1, 0.01 * n)
+
+
+def test_load_options_watch_list_and_stop_at_known(spark, odd):
+    base = jobs.LISTING_RUN
+    typed = records.typed_rows(load.listing_rows(odd.listing, base, False), base.as_of)
+    plain = load.evaluate(typed, odd.company_map, odd.company_info, odd.reports, odd.payloads, base)
+    listed = load.evaluate(typed, odd.company_map, odd.company_info, odd.reports, odd.payloads,
+                           LoadParams(**{**base.__dict__, "watch_list": "India Investible"}), True, odd.watchlist)
+    members = {r.company_id for r in odd.watchlist.filter(F.col("list_id") == "India Investible").collect()}
+    accepted = listed.filter(F.col("reason").isNull()).collect()
+    assert accepted and all(r.company_id in members for r in accepted)
+    assert listed.filter(F.col("reason").isNull()).count() <= plain.filter(F.col("reason").isNull()).count()
+    stopping = load.evaluate(typed, odd.company_map, odd.company_info, odd.reports, odd.payloads,
+                             LoadParams(**{**base.__dict__, "stop_at_known": True}))
+    kept = {(r.page_id, r.row_idx) for r in stopping.filter(F.col("reason").isNull()).collect()}
+    before_stop = {(r.page_id, r.row_idx) for r in jobs.until_first_seen(spark, os.path.join(
+        os.environ["TEST_DATA_DIR"], "odd")).collect()}
+    assert kept <= before_stop
+    assert stopping.filter(F.col("reason") == "after_first_known").count() > 0
+
+
+def test_landed_files_from_a_folder(spark, scratch):
+    from dossier.sources.files import read_landed
+
+    store = ObjectStore(f"{scratch}/landing")
+    docs = spark.createDataFrame([("2025-06-01/lane00/100.pdf", b"a"), ("2025-06-01/lane00/101.html", b"bb")],
+                                 "object_key string, content binary")
+    store.put(docs).collect()
+    listed = read_landed(spark, f"{scratch}/landing", "*.pdf", with_content=False)
+    assert [(r.path.rsplit("/", 1)[-1], r.length) for r in listed.collect()] == [("100.pdf", 1)]
+    named = pl.payload_scan(read_landed(spark, f"{scratch}/landing")).collect()
+    assert sorted((r.name, r.version_id) for r in named) == [("100.pdf", 100), ("101.html", 101)]
