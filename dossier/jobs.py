@@ -440,3 +440,18 @@ def company_delete(spark, folder):
     ids = universe.track_cleanup_candidates(t.company_track, t.company_map, t.company_info).select("company_id")
     track.delete(ids, "company_id")
     return track.read()
+
+
+# -- further reports on the same tables ------------------------------------------------------
+def ingest_funnel(spark, folder):
+    """How many grid rows each load rule removed, per country and capture day."""
+    t = _t(spark, folder)
+    typed = records.typed_rows(load.listing_rows(t.listing, LISTING_RUN, requested_only=False), LISTING_RUN.as_of)
+    evaluated = load.evaluate(typed, t.company_map, t.company_info, t.reports, t.payloads, LISTING_RUN)
+    return activity.ingest_funnel(evaluated)
+
+
+def payload_landing_lag(spark, folder):
+    """Days from publication to the first landed file, per country and broker."""
+    t = _t(spark, folder)
+    return activity.payload_landing_lag(t.report_catalog, pl.report_files(t.payloads))

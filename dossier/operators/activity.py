@@ -146,3 +146,38 @@ def top_contributors(reports: DataFrame, k: int = 5) -> DataFrame:
         .filter(F.col("rank") <= k)
         .select("country", "rank", "contributor", "reports")
     )
+
+
+def ingest_funnel(evaluated: DataFrame) -> DataFrame:
+    """Rows per country, capture day and outcome of a load ('accepted' or the first failed rule)."""
+    return evaluated.groupBy(
+        "country", F.to_date("captured_at").alias("day"), F.coalesce("reason", F.lit("accepted")).alias("outcome")
+    ).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def payload_landing_lag(catalog: DataFrame, files: DataFrame) -> DataFrame:
+    """Days from publication to the first landed file of each report, per country and broker.
+
+    ``files`` is ``operators.payloads.report_files`` (metadata only).  Each
+    catalog key counts once; reports without a landed file are left out.
+    """
+    first_landed = files.groupBy("version_id").agg(F.min("modificationTime").alias("first_landed"))
+    reports = (
+        catalog.filter(
+            F.col("contributor").isNotNull() & F.col("country").isNotNull()
+            & F.col("version_id").isNotNull() & F.col("date_published").isNotNull()
+        )
+        .groupBy("country", "contributor", "version_id")
+        .agg(F.min("date_published").alias("date_published"))
+    )
+    lag = F.datediff(F.to_date("first_landed"), F.col("date_published"))
+    return (
+        reports.join(first_landed, "version_id")
+        .groupBy("country", "contributor")
+        .agg(
+            F.count(F.lit(1)).alias("landed_reports"),
+            F.min(lag).cast("int").alias("min_lag_days"),
+            F.round(F.avg(lag), 2).alias("avg_lag_days"),
+            F.max(lag).cast("int").alias("max_lag_days"),
+        )
+    )
