@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dossier.config import DEFAULT_PDF_MARKER
+from dossier.functions.joins import sized_broadcast
 from dossier.operators.filters import backfill_eligible, not_blocked
 from dossier.operators.universe import passes_gate, with_coverage
 from dossier.schemas import CATALOG_COLUMNS
@@ -91,35 +92,37 @@ def until_first_seen(candidates: DataFrame, reports: DataFrame) -> DataFrame:
     """Per capture run, the candidates listed before the first already-known report.
 
     A candidate is known when its key is loaded or appeared earlier in the
-    same run.  Runs are independent, so the work is partitioned by run id
-    once and both window passes reuse that partitioning.
+    same run.  The stop position of each run is a grouped minimum (partial
+    aggregation, one small row per run) joined back, so even a run holding
+    a large share of all rows is never gathered into one task.
     """
     known = loaded_keys(reports).withColumn("_loaded", F.lit(True))
     pos = F.struct("page_no", "row_idx")
-    flagged = (
-        candidates.join(known, REPORT_KEY, "left")
-        .repartition("run_id")
-        .withColumn("_first_of_key", F.min(pos).over(Window.partitionBy("run_id", *REPORT_KEY)))
-        .withColumn("_seen", F.col("_loaded").isNotNull() | (F.col("_first_of_key") != pos))
-        .withColumn("_stop", F.min(F.when(F.col("_seen"), pos)).over(Window.partitionBy("run_id")))
+    rows = candidates.join(known, REPORT_KEY, "left").withColumn("_pos", pos)
+    firsts = rows.groupBy("run_id", *REPORT_KEY).agg(F.min("_pos").alias("_first_of_key"))
+    flagged = rows.join(firsts, ["run_id", *REPORT_KEY]).withColumn(
+        "_seen", F.col("_loaded").isNotNull() | (F.col("_first_of_key") != F.col("_pos"))
     )
-    return flagged.filter(F.col("_stop").isNull() | (pos < F.col("_stop"))).select(
-        "run_id", "page_id", "page_no", "row_idx", "country", "version_id", "company_id", "date_published"
+    stops = flagged.filter("_seen").groupBy("run_id").agg(F.min("_pos").alias("_stop"))
+    return (
+        flagged.join(sized_broadcast(stops), "run_id", "left")
+        .filter(F.col("_stop").isNull() | (F.col("_pos") < F.col("_stop")))
+        .select("run_id", "page_id", "page_no", "row_idx", "country", "version_id", "company_id", "date_published")
     )
 
 
 def catalog_reconcile(catalog: DataFrame, reports: DataFrame) -> DataFrame:
     """Every (country, version_id) of either table, which side holds it, and whether fields agree.
 
-    Both tables are unioned and grouped twice on keys that share the
-    (country, version_id) prefix, so one shuffle serves both aggregations.
+    Both tables are unioned and grouped twice: first on the key and all
+    compared fields, then on the key.  Each grouping aggregates map-side
+    before its shuffle, so many copies of one row never meet in one task.
     """
     cols = REPORT_KEY + RECORD_FIELDS
     both = (
         catalog.select(*cols, F.lit(1).alias("_c"), F.lit(0).alias("_t"))
         .unionByName(reports.select(*cols, F.lit(0).alias("_c"), F.lit(1).alias("_t")))
         .filter(F.col("country").isNotNull() & F.col("version_id").isNotNull())
-        .repartition(*REPORT_KEY)
     )
     per_fields = both.groupBy(*cols).agg(F.sum("_c").alias("_c"), F.sum("_t").alias("_t"))
     per_key = per_fields.groupBy(*REPORT_KEY).agg(

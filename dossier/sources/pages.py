@@ -301,16 +301,20 @@ def page_quarantine(pages: DataFrame, grid_id: str = DEFAULT_GRID_ID, aliases=DE
     """Pages a daily load sets aside: unreadable, scope mismatch, or a repeated capture.
 
     A repeated capture has the same run, page number and html as a page
-    captured earlier.  Html is compared by SHA-256 so the shuffle carries a
-    digest instead of the page; pages are only ever grouped within one run.
+    captured earlier.  Html is compared by SHA-256 so the shuffles carry a
+    digest instead of the page; the earliest capture of each group is a
+    grouped minimum joined back, so many refreshes of one page never sort
+    in one task.
     Empty-result pages are never set aside.
     """
-    from pyspark.sql import Window
-
     parsed = parse_pages(pages, grid_id)
     digests = pages.select("page_id", F.sha2(F.col("html"), 256).alias("_html_sha"))
-    order = Window.partitionBy("run_id", "page_no", "_html_sha").orderBy("captured_at", "page_id")
-    ranked = parsed.join(digests, "page_id").withColumn("_n", F.row_number().over(order))
+    group = ["run_id", "page_no", "_html_sha"]
+    keyed = parsed.join(digests, "page_id")
+    earliest = keyed.groupBy(*group).agg(F.min(F.struct("captured_at", "page_id")).alias("_first"))
+    ranked = keyed.join(earliest, group, "left").withColumn(
+        "_n", F.when(F.struct("captured_at", "page_id") == F.col("_first"), 1).otherwise(2)
+    )
     reason = F.coalesce(
         quarantine_reason(aliases),
         F.when((F.col("status") == "results") & (F.col("_n") > 1), "duplicate_capture"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dossier.operators.reconcile import REPORT_KEY, new_reports
@@ -30,11 +30,10 @@ def first_sightings(
     """Per new watch-list key, its earliest sighting (ties by page_no, row_idx)."""
     typed = typed_rows(listing.dropDuplicates(["page_id", "row_idx"]), as_of)
     candidates = new_reports(watchlist_filter(typed, watchlist, list_id), reports)
-    earliest = Window.partitionBy(*REPORT_KEY).orderBy("captured_at", "page_no", "row_idx", "page_id")
-    return (
-        candidates.withColumn("_n", F.row_number().over(earliest))
-        .filter(F.col("_n") == 1)
-        .select("country", "version_id", "company_id", "contributor", "headline", F.col("captured_at").alias("first_seen"))
+    first = F.min(F.struct("captured_at", "page_no", "row_idx", "page_id", "company_id", "contributor", "headline"))
+    return candidates.groupBy(*REPORT_KEY).agg(first.alias("_f")).select(
+        "country", "version_id", F.col("_f.company_id").alias("company_id"), F.col("_f.contributor").alias("contributor"),
+        F.col("_f.headline").alias("headline"), F.col("_f.captured_at").alias("first_seen"),
     )
 
 
