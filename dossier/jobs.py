@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from dossier.config import BackfillParams, LoadParams
 from dossier.operators import activity, filters, graph, metrics, payloads as pl, reconcile, records, universe
 from dossier.plans import archive, backfill as bf, export, load
-from dossier.schemas import ACCEPTED_COLUMNS
+from dossier.schemas import ACCEPTED_COLUMNS, COMPANY_TRACK
 from dossier.session import new_run_dir, ship_package
 from dossier.sources import archives, pages, warehouse
 from dossier.sources.keyed_table import KeyedTable
@@ -253,8 +253,14 @@ def drop_html_reports(spark, folder):
 
 
 def track_cleanup_candidates(spark, folder):
+    """Tracked ids outside the active universe, deleted from a working copy of the tracking table."""
     t = _t(spark, folder)
-    return universe.track_cleanup_candidates(t.company_track, t.company_map, t.company_info)
+    run = new_run_dir(spark, "track-cleanup")
+    found = universe.track_cleanup_candidates(t.company_track, t.company_map, t.company_info)
+    found.write.parquet(f"{run}/candidates")
+    candidates = spark.read.schema(found.schema).parquet(f"{run}/candidates")
+    tracking_copy(spark, t, run).delete(candidates, "company_id")
+    return candidates
 
 
 # -- aggregates, windows, top-k ------------------------------------------------------------
@@ -430,13 +436,18 @@ def archive_ingest(spark, folder):
     return archive.archive_ingest(spark, t.bundles, t.report_catalog, t.payloads, ObjectStore(f"{run}/store"), f"{run}/work")
 
 
+def tracking_copy(spark: SparkSession, t: Tables, run_dir: str) -> KeyedTable:
+    """The tracking table copied into the run's folder, hash-bucketed by company id."""
+    track = KeyedTable(
+        spark, f"{run_dir}/company_track", COMPANY_TRACK, keys=("company_id",), bucket_of="company_id", buckets=8
+    )
+    return track.create(t.company_track)
+
+
 def company_delete(spark, folder):
     t = _t(spark, folder)
     run = new_run_dir(spark, "company-delete")
-    from dossier.schemas import COMPANY_TRACK
-
-    track = KeyedTable(spark, f"{run}/company_track", COMPANY_TRACK, keys=("company_id",), bucket_of="company_id", buckets=8)
-    track.create(t.company_track)
+    track = tracking_copy(spark, t, run)
     ids = universe.track_cleanup_candidates(t.company_track, t.company_map, t.company_info).select("company_id")
     track.delete(ids, "company_id")
     return track.read()

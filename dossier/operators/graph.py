@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,8 +16,9 @@ def crosswalk_audit(company_map: DataFrame, company_info: DataFrame) -> DataFram
         company_map.filter(F.col("company_key").isNotNull() & F.col("company_id").isNotNull())
         .groupBy("company_key", "company_id")
         .agg(F.count(F.lit(1)).alias("entries"))
-        .withColumn("keys_for_id", F.count(F.lit(1)).over(Window.partitionBy("company_id")))
     )
+    per_id = pairs.groupBy("company_id").agg(F.count(F.lit(1)).alias("keys_for_id"))
+    pairs = pairs.join(per_id, "company_id")
     known = company_info.select("company_key").dropna().distinct().withColumn("has_company", F.lit(True))
     problem = (
         F.when(~F.col("has_company"), "no_company")
@@ -48,6 +49,7 @@ def crosswalk_components(company_map: DataFrame) -> DataFrame:
     edges = (
         company_map.select("company_key", "company_id").dropna().distinct()
     ).checkpoint()
+    all_keys = company_map.select("company_key").dropna().distinct()
     labels = edges.select("company_key").distinct().withColumn("label", F.col("company_key"))
     while True:
         id_labels = edges.join(labels, "company_key").groupBy("company_id").agg(F.min("label").alias("label"))
@@ -65,8 +67,13 @@ def crosswalk_components(company_map: DataFrame) -> DataFrame:
             break
     id_comp = edges.join(labels, "company_key").select("company_id", "label").distinct()
     id_counts = id_comp.groupBy("label").agg(F.count(F.lit(1)).alias("ids"))
+    # A key whose every entry lacks an id is a cluster of its own.
+    labels = all_keys.join(labels, "company_key", "left").withColumn("label", F.coalesce("label", "company_key"))
     key_counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("keys"))
     return (
-        labels.join(key_counts, "label").join(id_counts, "label")
-        .select("company_key", F.col("label").alias("component"), "keys", "ids")
+        labels.join(key_counts, "label").join(id_counts, "label", "left")
+        .select(
+            "company_key", F.col("label").alias("component"), "keys",
+            F.coalesce("ids", F.lit(0)).cast("bigint").alias("ids"),
+        )
     )

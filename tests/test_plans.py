@@ -137,7 +137,7 @@ def test_repeated_sighting_on_one_page_loads_once(spark, odd, scratch):
 def test_crosswalk_components_match_union_find(spark, odd):
     edges = [(r.company_key, r.company_id) for r in odd.company_map.dropna().collect()]
     edges += [(900, 1), (901, 1), (901, 2), (902, 2), (903, 3)]
-    cmap = spark.createDataFrame(edges, COMPANY_MAP)
+    cmap = spark.createDataFrame(edges + [(904, None)], COMPANY_MAP)
     parent = {}
 
     def find(x):
@@ -157,6 +157,7 @@ def test_crosswalk_components_match_union_find(spark, odd):
         ids = [v for t, v in group if t == "i"]
         for k in keys:
             expected[k] = (min(keys), len(keys), len(ids))
+    expected[904] = (904, 1, 0)
     got = {r.company_key: (r.component, r.keys, r.ids) for r in graph.crosswalk_components(cmap).collect()}
     assert got == expected
 
