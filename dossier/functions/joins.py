@@ -10,7 +10,12 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
+    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1).
+
+    Meant for lookup tables read from small dimension scans, where the count
+    is cheap.  A small side derived inside a query is left to adaptive
+    execution, which measures it at run time before choosing a broadcast.
+    """
     return df.limit(max_rows + 1).count() <= max_rows
 
 

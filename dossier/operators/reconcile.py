@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dossier.config import DEFAULT_PDF_MARKER
-from dossier.functions.joins import sized_broadcast
 from dossier.operators.filters import backfill_eligible, not_blocked
 from dossier.operators.universe import passes_gate, with_coverage
 from dossier.schemas import CATALOG_COLUMNS
@@ -94,18 +93,27 @@ def until_first_seen(candidates: DataFrame, reports: DataFrame) -> DataFrame:
     A candidate is known when its key is loaded or appeared earlier in the
     same run.  The stop position of each run is a grouped minimum (partial
     aggregation, one small row per run) joined back, so even a run holding
-    a large share of all rows is never gathered into one task.
+    a large share of all rows is never gathered into one task.  The stops
+    side is derived here, so adaptive execution decides from its measured
+    size whether to broadcast it.  The narrow candidate rows are
+    checkpointed once (eagerly) so the three uses share one computation.
     """
     known = loaded_keys(reports).withColumn("_loaded", F.lit(True))
     pos = F.struct("page_no", "row_idx")
-    rows = candidates.join(known, REPORT_KEY, "left").withColumn("_pos", pos)
+    rows = (
+        candidates.join(known, REPORT_KEY, "left")
+        .withColumn("_pos", pos)
+        .select("run_id", "page_id", "page_no", "row_idx", "country", "version_id", "company_id",
+                "date_published", "_loaded", "_pos")
+        .checkpoint()
+    )
     firsts = rows.groupBy("run_id", *REPORT_KEY).agg(F.min("_pos").alias("_first_of_key"))
     flagged = rows.join(firsts, ["run_id", *REPORT_KEY]).withColumn(
         "_seen", F.col("_loaded").isNotNull() | (F.col("_first_of_key") != F.col("_pos"))
     )
     stops = flagged.filter("_seen").groupBy("run_id").agg(F.min("_pos").alias("_stop"))
     return (
-        flagged.join(sized_broadcast(stops), "run_id", "left")
+        flagged.join(stops, "run_id", "left")
         .filter(F.col("_stop").isNull() | (F.col("_pos") < F.col("_stop")))
         .select("run_id", "page_id", "page_no", "row_idx", "country", "version_id", "company_id", "date_published")
     )
