@@ -215,3 +215,34 @@ def test_landed_files_from_a_folder(spark, scratch):
     assert [(r.path.rsplit("/", 1)[-1], r.length) for r in listed.collect()] == [("100.pdf", 1)]
     named = pl.payload_scan(read_landed(spark, f"{scratch}/landing")).collect()
     assert sorted((r.name, r.version_id) for r in named) == [("100.pdf", 100), ("101.html", 101)]
+
+
+def test_strict_scope_fails_the_run(spark, scratch):
+    from dossier.plans.load import ScopeMismatch, split_pages
+    from dossier.schemas import RESULT_PAGES
+    from tests.test_pages import render
+
+    pages = spark.createDataFrame(
+        [(1, 1, "India", 1, dt.datetime(2025, 6, 1), render([], header=("Geographies:", "China")))], RESULT_PAGES
+    )
+    relaxed = LoadParams(as_of=dt.date(2025, 6, 1))
+    rows, aside = split_pages(spark, pages, relaxed, f"{scratch}/relaxed")
+    assert [r.reason for r in aside.collect()] == ["scope_mismatch"] and rows.count() == 0
+    with pytest.raises(ScopeMismatch):
+        split_pages(spark, pages, LoadParams(as_of=dt.date(2025, 6, 1), strict_scope=True), f"{scratch}/strict")
+
+
+def test_full_run_quota_below_daily_load(spark, odd, scratch):
+    from dossier.config import BackfillParams
+    from dossier.plans.backfill import backfill, full_run
+
+    target = jobs.working_copy(spark, odd, scratch)
+    store = ObjectStore(f"{scratch}/store")
+    result = full_run(spark, odd.result_pages, odd.report_catalog, odd.company_map, odd.company_info, odd.payloads,
+                      target, store, jobs.PAGES_RUN, jobs.BACKFILL_RULES, 0, f"{scratch}/run", jobs.LOADED_AT)
+    counts = {r.country: r.stored_reports for r in result.counts.collect()}
+    assert counts["missing"] == 0 and set(counts) == set(jobs.COUNTRIES) | {"missing"}
+    assert result.summary.collect()[0].status == "completed"
+    none = backfill(spark, odd.report_catalog, odd.company_map, odd.company_info, odd.payloads, target, store,
+                    BackfillParams(dt.date(2024, 1, 1), n=0), f"{scratch}/bf", jobs.LOADED_AT)
+    assert none.stored.count() == 0
