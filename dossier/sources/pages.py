@@ -206,7 +206,7 @@ def parse_page(html: str | None, grid_id: str = DEFAULT_GRID_ID, want_rows: bool
     return label, value, parser.data_rows() if want_rows else []
 
 
-def _arrow_parse(grid_id: str):
+def _arrow_parse(grid_id: str, carried: tuple[str, ...]):
     row_type = pa.struct(
         [pa.field("row_idx", pa.int32())] + [pa.field(f, pa.string()) for f in GRID_FIELDS]
     )
@@ -226,13 +226,14 @@ def _arrow_parse(grid_id: str):
                 values.append(value)
                 errors.append(err)
                 rows.append(found)
-            arrays = [batch.column(batch.schema.get_field_index(n)) for n, _ in PASSTHROUGH]
+            names = [n for n, _ in PASSTHROUGH] + list(carried)
+            arrays = [batch.column(batch.schema.get_field_index(n)) for n in names]
             arrays += [
                 pa.array(labels, pa.string()), pa.array(values, pa.string()), pa.array(errors, pa.string()),
                 pa.array(rows, pa.list_(row_type)),
             ]
             yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema(
-                [pa.field(n, a.type) for (n, _), a in zip(PASSTHROUGH, arrays)]
+                [pa.field(n, a.type) for n, a in zip(names, arrays)]
                 + [pa.field("scope_label", pa.string()), pa.field("scope_value", pa.string()),
                    pa.field("parse_error", pa.string()), pa.field("rows", pa.list_(row_type))]
             ))
@@ -240,18 +241,24 @@ def _arrow_parse(grid_id: str):
     return run
 
 
-def parse_pages(pages: DataFrame, grid_id: str = DEFAULT_GRID_ID) -> DataFrame:
+def parse_pages(pages: DataFrame, grid_id: str = DEFAULT_GRID_ID, carry: dict | None = None) -> DataFrame:
     """One row per page: status, scope header, parse error and the array of grid rows.
 
     Only 'results' pages have their grid read; every non-null page has its
     header read.  No shuffle: this is a narrow, per-partition operator.
+    ``carry`` maps extra output names to column expressions computed in the
+    same scan (for example a digest of the html), so the html is read once.
     """
+    carry = carry or {}
     prepared = pages.select(
-        *[n for n, _ in PASSTHROUGH if n != "status"], "html", status_column("html", grid_id).alias("status")
+        *[n for n, _ in PASSTHROUGH if n != "status"], "html", status_column("html", grid_id).alias("status"),
+        *[expr.alias(name) for name, expr in carry.items()],
     )
     if not pages.isStreaming:
         prepared = spread(prepared, "page_id")
-    return prepared.mapInArrow(_arrow_parse(grid_id), PARSED_PAGE)
+    extra = [prepared.schema[name] for name in carry]
+    schema = T.StructType(PARSED_PAGE.fields[: len(PASSTHROUGH)] + extra + PARSED_PAGE.fields[len(PASSTHROUGH):])
+    return prepared.mapInArrow(_arrow_parse(grid_id, tuple(carry)), schema)
 
 
 def scope_ok_column(aliases=DEFAULT_COUNTRY_ALIASES) -> Column:
@@ -307,10 +314,8 @@ def page_quarantine(pages: DataFrame, grid_id: str = DEFAULT_GRID_ID, aliases=DE
     in one task.
     Empty-result pages are never set aside.
     """
-    parsed = parse_pages(pages, grid_id)
-    digests = pages.select("page_id", F.sha2(F.col("html"), 256).alias("_html_sha"))
+    keyed = parse_pages(pages, grid_id, carry={"_html_sha": F.sha2(F.col("html"), 256)})
     group = ["run_id", "page_no", "_html_sha"]
-    keyed = parsed.join(digests, "page_id")
     earliest = keyed.groupBy(*group).agg(F.min(F.struct("captured_at", "page_id")).alias("_first"))
     ranked = keyed.join(earliest, group, "left").withColumn(
         "_n", F.when(F.struct("captured_at", "page_id") == F.col("_first"), 1).otherwise(2)
