@@ -47,8 +47,10 @@ class IncrementalIngest:
         params: LoadParams,
         loaded_at: dt.datetime,
         max_files_per_trigger: int | None = 1,
+        watchlist: DataFrame | None = None,
     ):
         self.spark = spark
+        self.watchlist = watchlist
         self.source_dir = source_dir
         self.state_dir = state_dir.rstrip("/")
         self.company_map = company_map
@@ -75,7 +77,7 @@ class IncrementalIngest:
         rows, _ = split_pages(self.spark, pages, self.params, work_dir)
         return evaluate(
             typed_rows(rows, self.params.as_of), self.company_map, self.company_info,
-            self.target.read(), self.payloads, self.params, keep_rejected=False,
+            self.target.read(), self.payloads, self.params, keep_rejected=False, watchlist=self.watchlist,
         )
 
     def freeze(self, pages: DataFrame, epoch: int) -> DataFrame:
