@@ -466,3 +466,9 @@ def payload_landing_lag(spark, folder):
     """Days from publication to the first landed file, per country and broker."""
     t = _t(spark, folder)
     return activity.payload_landing_lag(t.report_catalog, pl.report_files(t.payloads))
+
+
+def watchlist_coverage(spark, folder):
+    """Share of each saved list's companies with a loaded report, per publication month."""
+    t = _t(spark, folder)
+    return universe.watchlist_coverage(t.watchlist, t.reports)

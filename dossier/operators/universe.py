@@ -87,3 +87,27 @@ def track_cleanup_candidates(
     )
     universe = global_universe(company_info, company_map, placeholder).select("company_id").distinct()
     return tracked.join(universe, "company_id", "left_anti")
+
+
+def watchlist_coverage(watchlist: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per saved list and publication month: members, members with a loaded report, and the share.
+
+    Only months in which some member has a loaded report appear.  Both
+    sides are reduced to distinct (list, company) and (company, month)
+    pairs before they meet, and the list sizes are a grouped count joined
+    back.
+    """
+    members = watchlist.select("list_id", "company_id").dropna().distinct()
+    sizes = members.groupBy("list_id").agg(F.count(F.lit(1)).alias("members"))
+    months = (
+        reports.filter(F.col("company_id").isNotNull() & F.col("date_published").isNotNull())
+        .select("company_id", F.trunc("date_published", "month").alias("month"))
+        .distinct()
+    )
+    covered = members.join(months, "company_id").groupBy("list_id", "month").agg(
+        F.count(F.lit(1)).alias("covered")
+    )
+    return covered.join(sizes, "list_id").select(
+        "list_id", "month", "members", "covered",
+        F.round(F.col("covered") * F.lit(100.0) / F.col("members"), 2).alias("covered_pct"),
+    )
