@@ -246,3 +246,18 @@ def test_full_run_quota_below_daily_load(spark, odd, scratch):
     none = backfill(spark, odd.report_catalog, odd.company_map, odd.company_info, odd.payloads, target, store,
                     BackfillParams(dt.date(2024, 1, 1), n=0), f"{scratch}/bf", jobs.LOADED_AT)
     assert none.stored.count() == 0
+
+
+def test_second_page_load_stores_nothing(spark, odd, scratch):
+    target = jobs.working_copy(spark, odd, scratch)
+    store = ObjectStore(f"{scratch}/store")
+    first = load.daily_ingest(spark, odd.result_pages, odd.company_map, odd.company_info, odd.payloads, target, store,
+                              jobs.PAGES_RUN, f"{scratch}/w1", jobs.LOADED_AT)
+    stored = first.accepted.collect()
+    assert stored and all(r.object_key == f"{r.country}/{r.company_id}/{r.version_id}.pdf" for r in stored)
+    loaded = {(r.country, r.version_id) for r in target.read().collect()}
+    assert {(r.country, r.version_id) for r in stored} <= loaded
+    assert first.set_aside.filter(F.col("html").isNull() & (F.col("reason") != "unreadable")).count() == 0
+    second = load.daily_ingest(spark, odd.result_pages, odd.company_map, odd.company_info, odd.payloads, target, store,
+                               jobs.PAGES_RUN, f"{scratch}/w2", jobs.LOADED_AT)
+    assert second.accepted.count() == 0
