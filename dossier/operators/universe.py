@@ -13,11 +13,15 @@ NO_COMPANY = -1
 
 
 def coverage_pairs(company_map: DataFrame, company_info: DataFrame) -> DataFrame:
-    """Distinct (company_id, country) pairs: a mapped id whose company lists in that country."""
+    """Distinct (company_id, country) pairs: a mapped id whose company lists in that country.
+
+    Both inputs are dimension scans; the planner picks the join from their
+    file sizes, and the result is size-checked where it is used.
+    """
     info = company_info.select("company_key", F.col("listing_country").alias("country")).dropna()
     return (
         company_map.select("company_key", "company_id").dropna()
-        .join(sized_broadcast(info), "company_key")
+        .join(info, "company_key")
         .select("company_id", "country")
         .distinct()
     )
