@@ -120,15 +120,14 @@ class KeyedTable:
     def _key_not_null(self) -> Column:
         return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in self.keys])
 
-    def _touched_filter(self, touched: list) -> Column | None:
+    def _touched_filter(self, touched: list, columns: tuple[str, ...] | None = None) -> Column | None:
         """Partition-pruning predicate for the touched partition values."""
-        if not touched:
+        columns = self.partition_cols if columns is None else columns
+        if not touched or not columns:
             return None
         conds = []
         for row in touched:
-            parts = [
-                F.col(c).isNull() if row[c] is None else (F.col(c) == F.lit(row[c])) for c in self.partition_cols
-            ]
+            parts = [F.col(c).isNull() if row[c] is None else (F.col(c) == F.lit(row[c])) for c in columns]
             conds.append(reduce(lambda a, b: a & b, parts))
         return reduce(lambda a, b: a | b, conds)
 
@@ -163,9 +162,10 @@ class KeyedTable:
         if not self.exists():
             self._write(staged, self.path, "errorifexists")
             return staged.select(*self.schema.fieldNames()), rejected
-        touched = staged.select(*self.partition_cols).distinct().collect()
+        touched = staged.select(*self.partition_cols).distinct().collect() if self.partition_cols else [None]
         if touched:
-            existing = self._read_stored().filter(self._touched_filter(touched))
+            cond = self._touched_filter(touched) if self.partition_cols else None
+            existing = self._read_stored() if cond is None else self._read_stored().filter(cond)
             clash = existing.select(*self.keys).join(staged.select(*self.keys), list(self.keys), "left_semi")
             if clash.limit(1).count() == 0:
                 # Only new keys: add files to the partitions instead of rewriting them.
@@ -184,17 +184,18 @@ class KeyedTable:
         ids = key_values.select(column).dropna().distinct()
         if not self.exists():
             return ids
+        cond = None
         if self.bucket_of and self.bucket_of == column:
             scope = self._with_bucket(ids).select(BUCKET).distinct().collect()
-            cond = self._touched_filter([{BUCKET: r[BUCKET]} for r in scope]) if scope else None
-            parts = (BUCKET,)
-        else:
-            cond, parts = None, self.partition_cols
-        if cond is None and parts == (BUCKET,):
-            return ids
+            if not scope:
+                return ids
+            cond = self._touched_filter([{BUCKET: r[BUCKET]} for r in scope], (BUCKET,))
         current = self._read_stored()
         existing = current.filter(cond) if cond is not None else current
         remaining = self._stage(existing.join(ids, column, "left_anti"), "delete-rest")
+        if not self.partition_cols:
+            self._write(remaining, self.path, "overwrite")
+            return ids
         before = {tuple(r) for r in existing.select(*self.partition_cols).distinct().collect()}
         after = {tuple(r) for r in remaining.select(*self.partition_cols).distinct().collect()}
         self._write(remaining, self.path, "overwrite")

@@ -111,3 +111,18 @@ def test_archive_members(spark):
         ("docs/100.pdf", "100.pdf", 7, b"pdf-100"),
         ("other/100.pdf", "100.pdf", 13, b"pdf-100-again"),
     ]
+
+
+def test_unpartitioned_table_and_delete_by_another_column(spark, scratch):
+    rows = [(i, dt.date(2024, 1, 1 + i % 3), f"s{i % 2}") for i in range(10)]
+    plain = KeyedTable(spark, f"{scratch}/plain", COMPANY_TRACK, keys=("company_id",))
+    plain.create(spark.createDataFrame(rows, COMPANY_TRACK))
+    plain.upsert(spark.createDataFrame([(3, dt.date(2025, 1, 1), "new"), (11, dt.date(2025, 1, 1), "new")], COMPANY_TRACK))
+    got = {r.company_id: r.source for r in plain.read().collect()}
+    assert len(got) == 11 and got[3] == "new" and got[11] == "new"
+    plain.delete(spark.createDataFrame([(3,), (4,)], "company_id bigint"), "company_id")
+    assert sorted(r.company_id for r in plain.read().collect()) == [0, 1, 2, 5, 6, 7, 8, 9, 11]
+    bucketed = KeyedTable(spark, f"{scratch}/bucketed", COMPANY_TRACK, keys=("company_id",), bucket_of="company_id", buckets=4)
+    bucketed.create(spark.createDataFrame(rows, COMPANY_TRACK))
+    bucketed.delete(spark.createDataFrame([("s0",)], "source string"), "source")
+    assert sorted(r.company_id for r in bucketed.read().collect()) == [1, 3, 5, 7, 9]
