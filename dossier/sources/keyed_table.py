@@ -10,7 +10,9 @@ written back with dynamic partition overwrite.  A batch of only new
 keys (the usual daily load) is appended to the touched partitions instead.
 The table has a single writer and a change is not atomic across
 partitions; replaying the same change is harmless, since its keys then
-exist and the merge path replaces them with the same rows.
+exist and the merge path replaces them with the same rows.  The only values
+brought to the driver are the partition values a change touches, bounded by
+the table's partition count.
 """
 
 from __future__ import annotations
