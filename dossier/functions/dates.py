@@ -23,3 +23,9 @@ def parsed_publish_date(date_text: Column | str) -> Column:
     c = F.col(date_text) if isinstance(date_text, str) else date_text
     first_line = F.substring_index(c, "\n", 1)
     return F.to_date(F.try_to_timestamp(collapse_ws(first_line), F.lit(PUBLISHED_PATTERN)))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / F.lit(86400)).cast("int"))

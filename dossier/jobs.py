@@ -48,10 +48,10 @@ BACKFILL_RULES = BackfillParams(
 )
 DAILY_QUOTA = 400
 # The run whose stored reports the notification figures describe, and the countries it requested.
-RUN_START = dt.datetime(2025, 6, 1, 0, 0, 0)
-RUN_END = dt.datetime(2025, 6, 30, 12, 34, 56, 600000)
+RUN_START = dt.datetime(2025, 6, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
+RUN_END = dt.datetime(2025, 6, 30, 12, 34, 56, 600000, tzinfo=dt.timezone.utc)
 RUN_COUNTRIES = tuple(c for c in COUNTRIES if c != "Philippines")
-LOADED_AT = dt.datetime(2025, 7, 1, 9, 0, 0)
+LOADED_AT = dt.datetime(2025, 7, 1, 9, 0, 0, tzinfo=dt.timezone.utc)
 BASE_URL = "https://research.example.com"
 WATCH_LIST = "India Investible"
 # A daily run's date window with the default two-day lookback.

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dossier.functions.dates import as_date
+from dossier.functions.dates import as_date, utc_date
 from dossier.functions.text import strip_ws
 
 # percentile_approx accuracy: the rank error is at most n / accuracy.
@@ -49,7 +49,7 @@ def report_sightings(typed: DataFrame) -> DataFrame:
 def capture_lags(sightings: DataFrame) -> DataFrame:
     """Sightings with a parsed date, plus ``lag_days`` from publication to first capture (UTC)."""
     return sightings.filter(~F.col("date_defaulted")).withColumn(
-        "lag_days", F.datediff(F.to_date("first_seen"), F.col("date_published"))
+        "lag_days", F.datediff(utc_date("first_seen"), F.col("date_published"))
     )
 
 
@@ -151,7 +151,7 @@ def top_contributors(reports: DataFrame, k: int = 5) -> DataFrame:
 def ingest_funnel(evaluated: DataFrame) -> DataFrame:
     """Rows per country, capture day and outcome of a load ('accepted' or the first failed rule)."""
     return evaluated.groupBy(
-        "country", F.to_date("captured_at").alias("day"), F.coalesce("reason", F.lit("accepted")).alias("outcome")
+        "country", utc_date("captured_at").alias("day"), F.coalesce("reason", F.lit("accepted")).alias("outcome")
     ).agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -170,7 +170,7 @@ def payload_landing_lag(catalog: DataFrame, files: DataFrame) -> DataFrame:
         .groupBy("country", "contributor", "version_id")
         .agg(F.min("date_published").alias("date_published"))
     )
-    lag = F.datediff(F.to_date("first_landed"), F.col("date_published"))
+    lag = F.datediff(utc_date("first_landed"), F.col("date_published"))
     return (
         reports.join(first_landed, "version_id")
         .groupBy("country", "contributor")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dossier.config import DEFAULT_COUNTRY_ALIASES, DEFAULT_GRID_ID
+from dossier.functions.dates import utc_date
 from dossier.schemas import RESULT_PAGES
 from dossier.sources.keyed_table import KeyedTable
 from dossier.sources.pages import parse_pages, scope_ok_column
@@ -32,7 +33,7 @@ COUNTS_SCHEMA = T.StructType([
 def page_outcome_counts(pages: DataFrame, grid_id: str = DEFAULT_GRID_ID, aliases=DEFAULT_COUNTRY_ALIASES) -> DataFrame:
     """Counts per (country, UTC day of capture) of each status and of scope failures."""
     parsed = parse_pages(pages, grid_id).select(
-        "country", F.to_date("captured_at").alias("day"), "status", scope_ok_column(aliases).alias("scope_ok")
+        "country", utc_date("captured_at").alias("day"), "status", scope_ok_column(aliases).alias("scope_ok")
     )
     count_if = lambda cond: F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
     return parsed.groupBy("country", "day").agg(
