@@ -119,3 +119,17 @@ def test_placeholder_tickers(spark):
     rows.append((10, "c10", None, None, "India", "IN:NUL", None, "nonfin"))
     df = spark.createDataFrame(rows, COMPANY_INFO)
     assert sorted(r.ticker for r in filters.active_companies(df).collect()) == ["DOLD", "IN:ABC"]
+
+
+def test_utc_date_ignores_session_time_zone(spark):
+    from dossier.functions.dates import utc_date
+
+    instant = dt.datetime(2025, 6, 1, 2, 30, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(instant,)], "ts timestamp")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert df.select(utc_date("ts")).first()[0] == dt.date(2025, 6, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
