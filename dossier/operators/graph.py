@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dossier.session import checkpointed
+
 
 def crosswalk_audit(company_map: DataFrame, company_info: DataFrame) -> DataFrame:
     """Each distinct (company_key, company_id) with its faults.
@@ -46,9 +48,7 @@ def crosswalk_components(company_map: DataFrame) -> DataFrame:
     cheap and a lost executor only costs the current round.  The number of rounds follows the graph's diameter,
     with no cap.
     """
-    edges = (
-        company_map.select("company_key", "company_id").dropna().distinct()
-    ).checkpoint()
+    edges = checkpointed(company_map.select("company_key", "company_id").dropna().distinct())
     all_keys = company_map.select("company_key").dropna().distinct()
     labels = edges.select("company_key").distinct().withColumn("label", F.col("company_key"))
     while True:
@@ -58,7 +58,7 @@ def crosswalk_components(company_map: DataFrame) -> DataFrame:
             .groupBy("company_key")
             .agg(F.min("label").alias("label"))
         )
-        new_labels = new_labels.checkpoint()
+        new_labels = checkpointed(new_labels)
         changed = new_labels.join(labels.withColumnRenamed("label", "_old"), "company_key").filter(
             F.col("label") != F.col("_old")
         ).limit(1).count()

@@ -11,6 +11,7 @@ from dossier.config import DEFAULT_PDF_MARKER
 from dossier.operators.filters import backfill_eligible, not_blocked
 from dossier.operators.universe import passes_gate, with_coverage
 from dossier.schemas import CATALOG_COLUMNS
+from dossier.session import checkpointed
 
 REPORT_KEY = ["country", "version_id"]
 RECORD_FIELDS = ["contributor", "analyst", "date_published", "company_id", "headline", "report_type", "pages"]
@@ -105,8 +106,8 @@ def until_first_seen(candidates: DataFrame, reports: DataFrame) -> DataFrame:
         .withColumn("_pos", pos)
         .select("run_id", "page_id", "page_no", "row_idx", "country", "version_id", "company_id",
                 "date_published", "_loaded", "_pos")
-        .checkpoint()
     )
+    rows = checkpointed(rows)
     firsts = rows.groupBy("run_id", *REPORT_KEY).agg(F.min("_pos").alias("_first_of_key"))
     flagged = rows.join(firsts, ["run_id", *REPORT_KEY]).withColumn(
         "_seen", F.col("_loaded").isNotNull() | (F.col("_first_of_key") != F.col("_pos"))

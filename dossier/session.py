@@ -95,3 +95,9 @@ def ship_package(spark: SparkSession) -> None:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder path that no earlier run used, under the shared work folder."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared checkpoint folder, resolving that folder first."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
