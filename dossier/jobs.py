@@ -472,3 +472,12 @@ def watchlist_coverage(spark, folder):
     """Share of each saved list's companies with a loaded report, per publication month."""
     t = _t(spark, folder)
     return universe.watchlist_coverage(t.watchlist, t.reports)
+
+
+def repair_duplicate_keys(spark, folder):
+    """The target with each repeated key reduced to its latest copy (on a working copy)."""
+    from dossier.plans.repair import repair_duplicate_keys as repair
+
+    t = _t(spark, folder)
+    run = new_run_dir(spark, "repair-duplicate-keys")
+    return repair(working_copy(spark, t, run))
