@@ -15,6 +15,7 @@ JVM_ONLY = [
     "catalog_reconcile", "attach_payloads", "report_sightings", "contributor_activity", "daily_report_counts",
     "top_contributors", "page_status", "payload_route", "coverage_gaps_by_company",
     "crosswalk_audit", "duplicate_payloads", "url_ids", "publish_dates", "clean_cells",
+    "watchlist_coverage", "payload_landing_lag", "version_country_conflicts", "duplicate_report_keys",
 ]
 
 

@@ -126,3 +126,20 @@ def test_unpartitioned_table_and_delete_by_another_column(spark, scratch):
     bucketed.create(spark.createDataFrame(rows, COMPANY_TRACK))
     bucketed.delete(spark.createDataFrame([("s0",)], "source string"), "source")
     assert sorted(r.company_id for r in bucketed.read().collect()) == [1, 3, 5, 7, 9]
+
+
+def test_repair_keeps_latest_copy_of_repeated_keys(spark, scratch):
+    from dossier.plans.repair import repair_duplicate_keys
+
+    early, late = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
+    rows = [
+        (1, "India", "B", "", dt.date(2025, 1, 1), 5, "old", "Note", 3, "India/5/1.pdf", early),
+        (1, "India", "B", "", dt.date(2025, 1, 1), 5, "revised", "Note", 3, "India/5/1.pdf", late),
+        (2, "India", "B", "", dt.date(2025, 1, 1), 5, "only", "Note", 3, "India/5/2.pdf", early),
+        (1, "China", "B", "", dt.date(2025, 1, 1), 5, "other country", "Note", 3, "China/5/1.pdf", early),
+    ]
+    target = report_target(spark, f"{scratch}/reports").create(spark.createDataFrame(rows, REPORTS))
+    repaired = sorted((r.country, r.version_id, r.headline) for r in repair_duplicate_keys(target).collect())
+    assert repaired == [("China", 1, "other country"), ("India", 1, "revised"), ("India", 2, "only")]
+    again = sorted((r.country, r.version_id, r.headline) for r in repair_duplicate_keys(target).collect())
+    assert again == repaired
