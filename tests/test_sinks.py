@@ -143,3 +143,30 @@ def test_repair_keeps_latest_copy_of_repeated_keys(spark, scratch):
     assert repaired == [("China", 1, "other country"), ("India", 1, "revised"), ("India", 2, "only")]
     again = sorted((r.country, r.version_id, r.headline) for r in repair_duplicate_keys(target).collect())
     assert again == repaired
+
+
+def _files(path: str) -> dict:
+    import os
+
+    local = path[len("file:"):] if path.startswith("file:") else path
+    found = {}
+    for folder, _, names in os.walk(local):
+        for name in names:
+            if name.endswith(".parquet"):
+                full = os.path.join(folder, name)
+                found[full] = os.stat(full).st_mtime_ns
+    return found
+
+
+def test_upsert_leaves_untouched_partitions_alone(spark, scratch):
+    target = report_target(spark, f"{scratch}/reports").create(
+        spark.createDataFrame([report(1), report(2), report(3, "China")], REPORTS)
+    )
+    china = {p: t for p, t in _files(target.path).items() if "country=China" in p}
+    assert china
+    target.upsert(spark.createDataFrame([report(2, headline="changed")], REPORTS))
+    target.upsert(spark.createDataFrame([report(9)], REPORTS))
+    after = {p: t for p, t in _files(target.path).items() if "country=China" in p}
+    assert after == china
+    got = sorted((r.country, r.version_id, r.headline) for r in target.read().collect())
+    assert got == [("China", 3, "h"), ("India", 1, "h"), ("India", 2, "changed"), ("India", 9, "h")]
