@@ -73,18 +73,22 @@ def _typed(t: Tables) -> DataFrame:
 
 # -- scans and column jobs ------------------------------------------------------------
 def grid_extract(spark, folder):
+    """Raw cells and first links of every grid row on pages that hold results."""
     return pages.grid_extract(_t(spark, folder).result_pages)
 
 
 def page_status(spark, folder):
+    """Each captured page classified as results, an explicit empty result, or unreadable."""
     return pages.page_status(_t(spark, folder).result_pages)
 
 
 def scope_audit(spark, folder):
+    """Each page's search-scope header compared with the country that was searched."""
     return pages.scope_audit(_t(spark, folder).result_pages)
 
 
 def page_quarantine(spark, folder):
+    """Pages a load sets aside (unreadable, wrong scope, repeated capture), written aside with their html."""
     t = _t(spark, folder)
     out = pages.page_quarantine(t.result_pages)
     aside = new_run_dir(spark, "page-quarantine")
@@ -93,23 +97,28 @@ def page_quarantine(spark, folder):
 
 
 def warehouse_scan(spark, folder):
+    """The loaded-reports table read with its declared schema."""
     t = _t(spark, folder)
     return warehouse.warehouse_scan(spark, t.path("reports"), t.reports.schema)
 
 
 def payload_scan(spark, folder):
+    """Landed files with an allowed extension, with their version id, size and bytes."""
     return pl.payload_scan(_t(spark, folder).payloads)
 
 
 def archive_expand(spark, folder):
+    """One row per file inside each ZIP bundle, by base name, with its bytes."""
     return archives.archive_expand(_t(spark, folder).bundles)
 
 
 def report_project(spark, folder):
+    """Every grid row typed as a report record."""
     return records.report_project(_t(spark, folder).listing, LISTING_RUN.as_of)
 
 
 def company_reports(spark, folder):
+    """All records of one company search, with the caller's company id and country."""
     text, company_id, country = SEARCH_COMPANY
     return records.company_reports(
         _t(spark, folder).listing, text, company_id, country, LISTING_RUN.as_of, LISTING_RUN.blocked_contributors
@@ -117,64 +126,79 @@ def company_reports(spark, folder):
 
 
 def company_project(spark, folder):
+    """Four company-master columns, listing country named country."""
     return filters.company_project(_t(spark, folder).company_info)
 
 
 def url_ids(spark, folder):
+    """Company and version ids read from each row's links."""
     return records.url_ids(_t(spark, folder).listing)
 
 
 def absolute_urls(spark, folder):
+    """Full portal links made from each row's relative links."""
     return records.absolute_urls(_t(spark, folder).listing, BASE_URL)
 
 
 def publish_dates(spark, folder):
+    """Each row's publication date, or the run date when the cell does not parse."""
     return records.publish_dates(_t(spark, folder).listing, LISTING_RUN.as_of)
 
 
 def clean_cells(spark, folder):
+    """Grid-row text cells without leading or trailing white space."""
     return records.clean_cells(_t(spark, folder).listing)
 
 
 def object_keys(spark, folder):
+    """Catalog rows with the object key that replaces the download link."""
     return records.object_keys(_t(spark, folder).report_catalog)
 
 
 def safe_titles(spark, folder):
+    """Catalog headlines made safe as file names."""
     return records.safe_titles(_t(spark, folder).report_catalog)
 
 
 def payload_names(spark, folder):
+    """Name parts, version id and intended name of every landed file."""
     return pl.payload_names(_t(spark, folder).payloads)
 
 
 # -- filters ----------------------------------------------------------------------------
 def date_window(spark, folder):
+    """Records published in the two days up to the run date."""
     t = _t(spark, folder)
     return filters.date_window(records.report_project(t.listing, WINDOW_AS_OF), WINDOW_AS_OF, 2)
 
 
 def search_scope(spark, folder):
+    """Grid rows of a few searched countries."""
     return filters.search_scope(_t(spark, folder).listing, ("India", "Thailand", "South Korea"))
 
 
 def exclude_contributors(spark, folder):
+    """Grid rows not from the blocked broker."""
     return filters.exclude_contributors(_t(spark, folder).listing, LISTING_RUN.blocked_contributors)
 
 
 def pdf_links_only(spark, folder):
+    """Grid rows whose document link is a PDF link."""
     return filters.pdf_links_only(_t(spark, folder).listing)
 
 
 def valid_page_count(spark, folder):
+    """Grid rows with a page count of at least one, plus that count."""
     return filters.valid_page_count(_t(spark, folder).listing)
 
 
 def non_company_rows(spark, folder):
+    """Positions of unblocked rows that name no single company."""
     return filters.non_company_rows(_t(spark, folder).listing, LISTING_RUN.blocked_contributors)
 
 
 def backfill_eligible(spark, folder):
+    """Catalog rows the backfill may consider."""
     r = BACKFILL_RULES
     return filters.backfill_eligible(
         _t(spark, folder).report_catalog, r.start_date, r.excluded_contributors, r.excluded_version_ids
@@ -182,10 +206,12 @@ def backfill_eligible(spark, folder):
 
 
 def active_companies(spark, folder):
+    """Priced, non-financial companies without a placeholder ticker."""
     return filters.active_companies(_t(spark, folder).company_info)
 
 
 def companies_in_countries(spark, folder):
+    """Companies listed in a few countries, written as CSV and read back."""
     t = _t(spark, folder)
     return export.company_universe_export(
         spark, t.company_info, EXPORT_COUNTRIES, new_run_dir(spark, "companies-in-countries") + "/companies.csv"
@@ -193,6 +219,7 @@ def companies_in_countries(spark, folder):
 
 
 def company_universe_export(spark, folder):
+    """The company export for the search setup, written as CSV and read back."""
     t = _t(spark, folder)
     return export.company_universe_export(
         spark, t.company_info, EXPORT_COUNTRIES, new_run_dir(spark, "company-universe") + "/universe.csv"
@@ -200,32 +227,38 @@ def company_universe_export(spark, folder):
 
 
 def payload_route(spark, folder):
+    """What happens to each catalog report's landed files: ready, conversion, rejected or missing."""
     t = _t(spark, folder)
     return pl.payload_route(t.report_catalog, t.payloads)
 
 
 # -- joins ------------------------------------------------------------------------------
 def universe_gate(spark, folder):
+    """Records whose company is covered in the searched country, or that name no single company."""
     t = _t(spark, folder)
     return universe.universe_gate(records.report_project(t.listing, LISTING_RUN.as_of), t.company_map, t.company_info)
 
 
 def country_universe(spark, folder):
+    """Ticker and portal id of India's active, mapped companies."""
     t = _t(spark, folder)
     return universe.country_universe(t.company_info, t.company_map, "India")
 
 
 def global_universe(spark, folder):
+    """Portal id and own key of every active, mapped company."""
     t = _t(spark, folder)
     return universe.global_universe(t.company_info, t.company_map)
 
 
 def watchlist_filter(spark, folder):
+    """Records about companies on the India watch list."""
     t = _t(spark, folder)
     return universe.watchlist_filter(records.report_project(t.listing, LISTING_RUN.as_of), t.watchlist, WATCH_LIST)
 
 
 def new_reports(spark, folder):
+    """Records whose (country, version_id) is not loaded yet."""
     t = _t(spark, folder)
     return reconcile.new_reports(records.report_project(t.listing, LISTING_RUN.as_of), t.reports)
 
@@ -239,15 +272,18 @@ def _missing(t: Tables) -> DataFrame:
 
 
 def missing_reports(spark, folder):
+    """Catalog reports the target lacks that the backfill may fetch."""
     return _missing(_t(spark, folder))
 
 
 def attach_payloads(spark, folder):
+    """Each catalog report's chosen landed file, or missing."""
     t = _t(spark, folder)
     return pl.attach_payloads(t.report_catalog, t.payloads)
 
 
 def drop_html_reports(spark, folder):
+    """Catalog rows whose download never landed as an HTML page."""
     t = _t(spark, folder)
     return pl.drop_html_reports(t.report_catalog, t.payloads)
 
@@ -265,26 +301,32 @@ def track_cleanup_candidates(spark, folder):
 
 # -- aggregates, windows, top-k ------------------------------------------------------------
 def country_counts(spark, folder):
+    """Reports stored per requested country in the sample run, plus the others."""
     return metrics.country_counts(spark, _t(spark, folder).reports, RUN_COUNTRIES, RUN_START, RUN_END)
 
 
 def country_share(spark, folder):
+    """Each country's share of the reports stored in the sample run."""
     return metrics.country_share(spark, _t(spark, folder).reports, RUN_COUNTRIES, RUN_START, RUN_END)
 
 
 def run_report(spark, folder):
+    """Per-country counts, shares, total and status for the run notification."""
     return metrics.run_report(spark, _t(spark, folder).reports, RUN_COUNTRIES, RUN_START, RUN_END)
 
 
 def run_summary(spark, folder):
+    """Total stored, elapsed time and status of the sample run."""
     return metrics.run_summary(_t(spark, folder).reports, RUN_START, RUN_END)
 
 
 def backfill_quota(spark, folder):
+    """Backfill downloads left after the sample run's daily load."""
     return metrics.backfill_quota(_t(spark, folder).reports, DAILY_QUOTA, RUN_START, RUN_END)
 
 
 def until_first_seen(spark, folder):
+    """Per capture run, the candidates listed before the first report already held."""
     t = _t(spark, folder)
     typed = records.typed_rows(t.listing.dropDuplicates(["page_id", "row_idx"]), LISTING_RUN.as_of)
     candidates = reconcile.stop_candidates(
@@ -294,68 +336,84 @@ def until_first_seen(spark, folder):
 
 
 def backfill_batch(spark, folder):
+    """The first reports the backfill would fetch, in its fixed order."""
     return reconcile.backfill_batch(_missing(_t(spark, folder)), BACKFILL_RULES.n)
 
 
 def report_sightings(spark, folder):
+    """One row per report key with its first and last capture."""
     return activity.report_sightings(_typed(_t(spark, folder))).drop("date_defaulted")
 
 
 def late_reports(spark, folder):
+    """Reports first captured more than two days after publication."""
     return activity.late_reports(activity.report_sightings(_typed(_t(spark, folder))), 2)
 
 
 def capture_lag_quantiles(spark, folder):
+    """Approximate median and 95th percentile of capture lag per country."""
     return activity.capture_lag_quantiles(activity.report_sightings(_typed(_t(spark, folder))))
 
 
 def catalog_reconcile(spark, folder):
+    """Every (country, version_id) of catalog or target, with its side and field agreement."""
     t = _t(spark, folder)
     return reconcile.catalog_reconcile(t.report_catalog, t.reports)
 
 
 def duplicate_report_keys(spark, folder):
+    """Keys the target holds more than once."""
     return reconcile.duplicate_report_keys(_t(spark, folder).reports)
 
 
 def crosswalk_audit(spark, folder):
+    """Faults of the id crosswalk per (company_key, company_id) pair."""
     t = _t(spark, folder)
     return graph.crosswalk_audit(t.company_map, t.company_info)
 
 
 def crosswalk_components(spark, folder):
+    """Clusters of own keys and portal ids linked by the crosswalk."""
     return graph.crosswalk_components(_t(spark, folder).company_map)
 
 
 def coverage_gaps_by_company(spark, folder):
+    """Missing reports per country and company."""
     return reconcile.coverage_gaps_by_company(_missing(_t(spark, folder)))
 
 
 def contributor_activity(spark, folder):
+    """Catalog reports and companies per broker, country and month."""
     return activity.contributor_activity(_t(spark, folder).report_catalog)
 
 
 def daily_report_counts(spark, folder):
+    """A gap-free daily series of catalog reports per country with a running total."""
     return activity.daily_report_counts(_t(spark, folder).report_catalog, SERIES_FROM, SERIES_TO)
 
 
 def top_contributors(spark, folder):
+    """The five brokers with most loaded reports per country."""
     return activity.top_contributors(_t(spark, folder).reports, TOP_K)
 
 
 def approx_distinct_companies(spark, folder):
+    """Sketch-estimated companies and exact reports per country and month."""
     return activity.approx_distinct_companies(_t(spark, folder).report_catalog)
 
 
 def duplicate_payloads(spark, folder):
+    """Landed files whose bytes are identical."""
     return pl.duplicate_payloads(_t(spark, folder).payloads)
 
 
 def version_country_conflicts(spark, folder):
+    """Version ids the catalog lists under more than one country."""
     return reconcile.version_country_conflicts(_t(spark, folder).report_catalog)
 
 
 def ingest_rejections(spark, folder):
+    """Grid rows a load does not accept, with the first rule failed, written to a quarantine table."""
     t = _t(spark, folder)
     out = load.ingest_rejections(t.listing, t.company_map, t.company_info, t.reports, t.payloads, LISTING_RUN)
     quarantine = new_run_dir(spark, "ingest-rejections")
@@ -370,6 +428,7 @@ def working_copy(spark: SparkSession, t: Tables, run_dir: str) -> KeyedTable:
 
 
 def daily_ingest(spark, folder):
+    """The daily load from captured pages, on a working copy of the target; returns the stored rows."""
     t = _t(spark, folder)
     run = new_run_dir(spark, "daily-ingest")
     result = load.daily_ingest(
@@ -380,6 +439,7 @@ def daily_ingest(spark, folder):
 
 
 def listing_ingest(spark, folder):
+    """The daily load from grid rows, on a working copy of the target; returns the stored rows."""
     t = _t(spark, folder)
     run = new_run_dir(spark, "listing-ingest")
     result = load.listing_ingest(
@@ -390,6 +450,7 @@ def listing_ingest(spark, folder):
 
 
 def backfill(spark, folder):
+    """The backfill on a working copy of the target; returns the reports it stored."""
     t = _t(spark, folder)
     run = new_run_dir(spark, "backfill")
     return bf.backfill(
@@ -399,6 +460,7 @@ def backfill(spark, folder):
 
 
 def full_run(spark, folder):
+    """Daily load, backfill with the remaining quota and per-country counts, on a working copy."""
     t = _t(spark, folder)
     run = new_run_dir(spark, "full-run")
     return bf.full_run(
@@ -409,6 +471,7 @@ def full_run(spark, folder):
 
 
 def object_put(spark, folder):
+    """Every loaded report's PDF written to a fresh store under its key."""
     t = _t(spark, folder)
     run = new_run_dir(spark, "object-put")
     docs = report_documents(t)
@@ -431,6 +494,7 @@ def report_documents(t: Tables) -> DataFrame:
 
 
 def archive_ingest(spark, folder):
+    """Bundled PDFs of catalog reports filed under their keys without replacing stored ones."""
     t = _t(spark, folder)
     run = new_run_dir(spark, "archive-ingest")
     return archive.archive_ingest(spark, t.bundles, t.report_catalog, t.payloads, ObjectStore(f"{run}/store"), f"{run}/work")
@@ -445,6 +509,7 @@ def tracking_copy(spark: SparkSession, t: Tables, run_dir: str) -> KeyedTable:
 
 
 def company_delete(spark, folder):
+    """The tracking table after deleting the companies that left the active universe."""
     t = _t(spark, folder)
     run = new_run_dir(spark, "company-delete")
     track = tracking_copy(spark, t, run)
