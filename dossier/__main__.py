@@ -18,7 +18,8 @@ def available_jobs() -> dict:
     return {
         name: fn
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == jobs.__name__ and list(inspect.signature(fn).parameters) == ["spark", "folder"]
+        if not name.startswith("_") and fn.__module__ == jobs.__name__
+        and list(inspect.signature(fn).parameters) == ["spark", "folder"]
     }
 
 
