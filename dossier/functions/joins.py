@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1).
 
     Meant for lookup tables read from small dimension scans, where the count
     is cheap.  A small side derived inside a query is left to adaptive
     execution, which measures it at run time before choosing a broadcast.
+    ``max_rows`` defaults to the module's ``MAX_BROADCAST_ROWS``, read at call time.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    limit = MAX_BROADCAST_ROWS if max_rows is None else max_rows
+    return df.limit(limit + 1).count() <= limit
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def sized_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` if it is proven small, else ``df`` for a shuffle join."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
@@ -44,7 +46,7 @@ def flag_matches(
     keys_df: DataFrame,
     keys: list[str],
     flag: str,
-    max_rows: int = MAX_BROADCAST_ROWS,
+    max_rows: int | None = None,
     never_matches=None,
     spread_by: tuple[str, ...] = (),
 ) -> DataFrame:
