@@ -546,3 +546,8 @@ def repair_duplicate_keys(spark, folder):
     t = _t(spark, folder)
     run = new_run_dir(spark, "repair-duplicate-keys")
     return repair(working_copy(spark, t, run))
+
+
+def broker_format_mix(spark, folder):
+    """Per broker, the share of listed document links by format type."""
+    return activity.broker_format_mix(_t(spark, folder).listing)

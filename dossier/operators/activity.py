@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dossier.functions.dates import as_date, utc_date
 from dossier.functions.text import strip_ws
+from dossier.functions.urls import query_param
 
 # percentile_approx accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -181,3 +182,24 @@ def payload_landing_lag(catalog: DataFrame, files: DataFrame) -> DataFrame:
             F.max(lag).cast("int").alias("max_lag_days"),
         )
     )
+
+
+def broker_format_mix(listing: DataFrame) -> DataFrame:
+    """Per broker, listed document links by format type and their share of the broker's links.
+
+    Exact repeated grid rows count once; the format is the link's first
+    non-blank ``formatType`` value ('none' without one).  Broker totals are
+    a grouped count joined back, so a broker with most of the rows is
+    combined map-side.
+    """
+    links = (
+        listing.dropDuplicates(["page_id", "row_idx"])
+        .select(strip_ws("contributor").alias("contributor"),
+                F.coalesce(query_param("doc_href", "formatType"), F.lit("none")).alias("format"))
+        .filter(F.col("contributor").isNotNull())
+    )
+    per_format = links.groupBy("contributor", "format").agg(F.count(F.lit(1)).alias("links"))
+    totals = per_format.groupBy("contributor").agg(F.sum("links").alias("_total"))
+    return per_format.join(totals, "contributor").select(
+        "contributor", "format", "links", F.round(F.col("links") * F.lit(100.0) / F.col("_total"), 2).alias("share_pct")
+    )
