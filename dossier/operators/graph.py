@@ -38,42 +38,70 @@ def crosswalk_audit(company_map: DataFrame, company_info: DataFrame) -> DataFram
     )
 
 
-def crosswalk_components(company_map: DataFrame) -> DataFrame:
-    """Connected clusters of the bipartite key-id graph, labelled by their least key.
+def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
+    """(node, component) for every node of an undirected graph given by its links.
 
-    Min-label propagation: each id takes the least label of its keys, each
-    key the least label of its ids, until no label changes.  Each round is
-    two grouped aggregations, and each round's labels are checkpointed to
-    the shared checkpoint folder, which cuts lineage so long chains stay
-    cheap and a lost executor only costs the current round.  The number of rounds follows the graph's diameter,
-    with no cap.
+    ``component`` is the least node that can be reached.  Alternating
+    large-star and small-star steps: each node hands its larger neighbours,
+    then its smaller ones, to its least neighbour, until every node hangs
+    directly below the least node of its component.  The rounds grow with the
+    logarithm of the longest chain.  Each round is checkpointed to the shared
+    checkpoint folder.  Links with a null end are ignored; a link from a node
+    to itself makes that node a component of its own.
     """
-    edges = checkpointed(company_map.select("company_key", "company_id").dropna().distinct())
-    all_keys = company_map.select("company_key").dropna().distinct()
-    labels = edges.select("company_key").distinct().withColumn("label", F.col("company_key"))
+    ends = links.select(F.col(first).alias("a"), F.col(second).alias("b")).dropna()
+    loops = ends.filter("a = b").select("a").distinct()
+    edges = checkpointed(_downward(ends))
+    state = _fingerprint(edges)
     while True:
-        id_labels = edges.join(labels, "company_key").groupBy("company_id").agg(F.min("label").alias("label"))
-        new_labels = (
-            edges.join(id_labels, "company_id")
-            .groupBy("company_key")
-            .agg(F.min("label").alias("label"))
-        )
-        new_labels = checkpointed(new_labels)
-        changed = new_labels.join(labels.withColumnRenamed("label", "_old"), "company_key").filter(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = new_labels
-        if changed == 0:
+        both = edges.union(edges.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = _downward(both.join(least, "a").filter("b > a").select("b", "m"))
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a")
+        edges = checkpointed(_downward(small.select("b", "m").union(least)))
+        before, state = state, _fingerprint(edges)
+        if state == before:
             break
-    id_comp = edges.join(labels, "company_key").select("company_id", "label").distinct()
-    id_counts = id_comp.groupBy("label").agg(F.count(F.lit(1)).alias("ids"))
-    # A key whose every entry lacks an id is a cluster of its own.
-    labels = all_keys.join(labels, "company_key", "left").withColumn("label", F.coalesce("label", "company_key"))
-    key_counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("keys"))
+    found = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    roots = edges.select("b").union(loops).distinct().withColumnRenamed("b", "node")
+    roots = roots.join(found, "node", "left_anti")
+    return found.union(roots.select("node", F.col("node").alias("component")))
+
+
+def _downward(edges: DataFrame) -> DataFrame:
+    """Each link once, as (a, b) with a > b."""
+    left, right = edges.columns
     return (
-        labels.join(key_counts, "label").join(id_counts, "label", "left")
-        .select(
-            "company_key", F.col("label").alias("component"), "keys",
-            F.coalesce("ids", F.lit(0)).cast("bigint").alias("ids"),
-        )
+        edges.filter(F.col(left) != F.col(right))
+        .select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b"))
+        .distinct()
+    )
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Number of links and a sum of their hashes, which change when the links do."""
+    mixed = F.xxhash64("a", "b").cast("decimal(38,0)")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(mixed)).first())
+
+
+def crosswalk_components(company_map: DataFrame) -> DataFrame:
+    """Connected clusters of the bipartite key-id graph, labelled by their least key.
+
+    Nodes are (kind, id) pairs, keys before portal ids, clustered with
+    ``connected_components``.  A key whose every entry lacks an id is a cluster
+    of its own.
+    """
+    entries = company_map.select("company_key", "company_id").filter(F.col("company_key").isNotNull()).distinct()
+    key_node = F.struct(F.lit(0).alias("kind"), F.col("company_key").alias("id"))
+    id_node = F.struct(F.lit(1).alias("kind"), F.col("company_id").alias("id"))
+    ends = entries.select(key_node.alias("a"), F.when(F.col("company_id").isNull(), key_node).otherwise(id_node).alias("b"))
+    nodes = checkpointed(connected_components(ends, "a", "b")).select(
+        "node.kind", "node.id", F.col("component.id").alias("component")
+    )
+    sizes = nodes.groupBy("component").agg(
+        F.count_if(F.col("kind") == 0).alias("keys"), F.count_if(F.col("kind") == 1).alias("ids")
+    )
+    return nodes.filter("kind = 0").join(sizes, "component").select(
+        F.col("id").alias("company_key"), "component", "keys", "ids"
     )
