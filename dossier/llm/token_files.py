@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from tokenizers import Tokenizer
 
 from dossier.session import ship_package
 
-CACHED_WORDS = 400_000
+RECENT_WORDS = 400_000
 
 
 class Encoder:
@@ -28,18 +30,30 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.end = np.int32(end_id).tobytes()
-        self.known: dict[bytes, bytes] = {}
+        self.recent: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """Ids as 32-bit integers, with the end id last."""
         words = (text or "").encode().split()
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [word for word in set(words) if word not in self.known]
+        if len(self.recent) > RECENT_WORDS:
+            self.recent, self.older = {}, self.recent
+        new = []
+        for word in set(words).difference(self.recent):
+            if word in self.older:
+                self.recent[word] = self.older[word]
+            else:
+                new.append(word)
         encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
         for word, encoding in zip(new, encoded):
-            self.known[word] = np.array(encoding.ids, np.int32).tobytes()
-        return b"".join([*map(self.known.__getitem__, words), self.end])
+            self.recent[word] = array("i", encoding.ids).tobytes()
+        return b"".join([*map(self.recent.__getitem__, words), self.end])
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str, end_id: int) -> Encoder:
+    """One encoder for all tasks of a Python worker, which so remembers words from task to task."""
+    return Encoder(tokenizer_json, end_id)
 
 
 def write_token_files(
@@ -68,7 +82,7 @@ def write_token_files(
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = Encoder(tokenizer_json, end_id), TaskContext.get().partitionId(), 0
+        encoder, part, before = worker_encoder(tokenizer_json, end_id), TaskContext.get().partitionId(), 0
         for batch in batches:
             for first in range(0, batch.num_rows, 512):
                 rows = batch.slice(first, 512)
