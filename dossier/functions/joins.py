@@ -1,31 +1,10 @@
-"""Join helpers that keep a broadcast behind an explicit size check."""
+"""Join helpers that keep hot unmatched keys out of one task."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a lookup side may hold and still be broadcast to every executor.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1).
-
-    Meant for lookup tables read from small dimension scans, where the count
-    is cheap.  A small side derived inside a query is left to adaptive
-    execution, which measures it at run time before choosing a broadcast.
-    ``max_rows`` defaults to the module's ``MAX_BROADCAST_ROWS``, read at call time.
-    """
-    limit = MAX_BROADCAST_ROWS if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit
-
-
-def sized_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``broadcast(df)`` if it is proven small, else ``df`` for a shuffle join."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 # Number of join groups rows that can never match are scattered over.
 SPREAD_GROUPS = 4096
 SPREAD = "_spread"
@@ -46,21 +25,18 @@ def flag_matches(
     keys_df: DataFrame,
     keys: list[str],
     flag: str,
-    max_rows: int | None = None,
     never_matches=None,
     spread_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """``fact`` plus boolean ``flag``: whether its key occurs in ``keys_df``.
 
-    Duplicates in ``keys_df`` never repeat a fact row; the lookup side is
-    broadcast only when its size is checked.  When it is too large,
-    ``never_matches`` rows are scattered with a spread key (see
-    ``spread_key``) so that a hot unmatched group does not land in one task.
+    Duplicates in ``keys_df`` never repeat a fact row.  Adaptive execution
+    chooses the join from the measured size of the lookup.  ``never_matches``
+    rows are scattered with a spread key (see ``spread_key``), so that a hot
+    unmatched group does not land in one task.
     """
     lookup = keys_df.select(*keys).dropna().distinct().withColumn(flag, F.lit(True))
-    if fits_broadcast(lookup, max_rows):
-        joined = fact.join(F.broadcast(lookup), keys, "left")
-    elif never_matches is not None:
+    if never_matches is not None:
         joined = fact.withColumn(SPREAD, spread_key(never_matches, *spread_by)).join(
             lookup.withColumn(SPREAD, F.lit(0).cast("long")), keys + [SPREAD], "left"
         ).drop(SPREAD)
@@ -75,17 +51,3 @@ def not_in(col, values) -> "F.Column":
     if not values:
         return F.lit(True)
     return ~col.isin(values)
-
-
-def spread(df: DataFrame, *cols: str) -> DataFrame:
-    """Hash-spread ``df`` over the cluster when it has fewer partitions than cores.
-
-    Used before Python-heavy or I/O-heavy per-row work (HTML parsing,
-    document writes): a single small input split would otherwise run on
-    one core.  Large inputs already have enough partitions and pass
-    through unchanged, so no shuffle is added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *cols) if cols else df.repartition(target)

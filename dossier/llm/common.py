@@ -22,14 +22,21 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def per_batch(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """``work`` applied to each Arrow batch of ``df`` in the tasks that hold it."""
+def per_batch(
+    df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, most_bytes: int = 8 << 20
+) -> DataFrame:
+    """``work`` applied to the Arrow batches of ``df`` in the tasks that hold them.
+
+    Batches are cut into slices of about ``most_bytes``, which bounds the
+    memory that ``work`` needs beside its longest row.
+    """
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield work(batch)
+            rows = max(1, batch.num_rows * most_bytes // max(batch.nbytes, most_bytes))
+            for first in range(0, batch.num_rows, rows):
+                yield work(batch.slice(first, rows))
 
     return df.mapInArrow(run, schema)
 
@@ -39,15 +46,16 @@ def fold(id_col: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds, F.lit(-1))
 
 
-def labelled_sample(docs: DataFrame, text_col: str, label_col: str, rows_per_label: int) -> DataFrame:
-    """(text, label, weight) of about ``rows_per_label`` rows of each label, or all if there are fewer.
+def labelled_sample(rows: DataFrame, label_col: str, rows_per_label: int, draw_by: str) -> DataFrame:
+    """``rows`` of about ``rows_per_label`` of each label, or all if there are fewer, and their ``weight``.
 
-    Rows are drawn by a hash of their text, and ``weight`` is the number of
-    rows each one stands for.  Null texts and labels are left out.
+    Rows are drawn by a hash of ``draw_by``; ``weight`` is the number of rows
+    that each one stands for.  Rows without a label or without that value are left out.
     """
-    known = docs.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).dropna()
-    weights = known.groupBy("label").count().select(
-        "label", F.greatest(F.lit(1.0), F.col("count") / rows_per_label).alias("weight")
+    known = rows.dropna(subset=[label_col, draw_by])
+    weights = known.groupBy(label_col).count().select(
+        label_col, F.greatest(F.lit(1.0), F.col("count") / rows_per_label).alias("weight")
     )
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 / F.col("weight")
-    return known.join(weights, "label").filter(drawn).select("text", "label", "weight")
+    drawn = F.pmod(F.xxhash64(draw_by), F.lit(1_000_000)) < 1_000_000 / F.col("weight")
+    # One row for each label.
+    return known.join(F.broadcast(weights), label_col).filter(drawn)

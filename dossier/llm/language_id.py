@@ -140,7 +140,8 @@ def train(docs: DataFrame, text_col: str, label_col: str, docs_per_language: int
     are fewer), chosen by a hash of the text, so the model's size and the
     training time do not grow with the corpus.  Null labels and texts teach nothing.
     """
-    sample = labelled_sample(docs, text_col, label_col, docs_per_language).select("text", "label")
+    known = docs.select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))
+    sample = labelled_sample(known, "label", docs_per_language, draw_by="text").select("text", "label")
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         labels = batch.column(1).to_pylist()

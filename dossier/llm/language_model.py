@@ -15,9 +15,9 @@ from dossier.llm.common import per_batch, staged
 
 END = 0xFF  # no byte of UTF-8 text; closes every text and stands before its first byte
 EMPTY = np.uint64(2**64 - 1)
-SLOTS = 1 << 22
+SLOTS = 1 << 21
 PROBES = 4
-BYTES_AT_ONCE = 1 << 22
+BYTES_AT_ONCE = 1 << 21
 DISCOUNT = 0.5
 
 
@@ -41,6 +41,14 @@ def grams(texts: list[bytes], order: int) -> np.ndarray:
     return packed[real]
 
 
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct key, in order, and the sum of its counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
+
+
 def suffix(packed: np.ndarray, length: int) -> np.ndarray:
     """The last ``length`` bytes of packed bytes."""
     return packed & np.uint64((1 << (8 * length)) - 1)
@@ -121,7 +129,7 @@ class ContextTrie:
 
     @staticmethod
     def _slot(keys: np.ndarray, probe: int) -> np.ndarray:
-        return ((keys * np.uint64(0x9E3779B97F4A7C15 + 2 * probe)) >> np.uint64(42)).astype(np.int64)
+        return ((keys * np.uint64(0x9E3779B97F4A7C15 + 2 * probe)) >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int64)
 
     def _search(self, packed: np.ndarray) -> np.ndarray:
         """Natural log probability of the last byte of each gram, down all levels."""
@@ -241,13 +249,18 @@ def _count(texts: DataFrame, order: int) -> DataFrame:
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         found: Counter = Counter()
-        texts = []
+        parts, texts, size = [], [], 0
         for text in batch.column(0):
             own = words(text.as_py())
             found.update(own)
             texts.append(b" ".join(own))
-        found[b""] = len(texts)
-        packed, times = np.unique(grams(texts, order), return_counts=True)
+            size += len(texts[-1])
+            if size > BYTES_AT_ONCE:
+                parts.append(np.unique(grams(texts, order), return_counts=True))
+                texts, size = [], 0
+        parts.append(np.unique(grams(texts, order), return_counts=True))
+        found[b""] = batch.num_rows
+        packed, times = summed(*map(np.concatenate, zip(*parts)))
         names = pa.array(list(found), pa.binary()).cast(pa.string())
         columns = [
             pa.concat_arrays([names, pa.nulls(len(packed), pa.string())]),
@@ -256,7 +269,8 @@ def _count(texts: DataFrame, order: int) -> DataFrame:
         ]
         return pa.RecordBatch.from_arrays(columns, ["word", "gram", "n"])
 
-    return per_batch(texts, count, "word string, gram long, n long").groupBy("word", "gram").agg(F.sum("n").alias("n"))
+    counted = per_batch(texts, count, "word string, gram long, n long", most_bytes=16 << 20)
+    return counted.groupBy("word", "gram").agg(F.sum("n").alias("n"))
 
 
 def _levels(counts: DataFrame, order: int, least_share: float) -> list[tuple[np.ndarray, np.ndarray]]:

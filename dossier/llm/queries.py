@@ -165,8 +165,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document and its offending sentences, learned from four fifths of the labels."""
     docs = table(spark, folder, "documents")
     held_out = fold("doc_id", 5) == 0
-    labels = table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").filter(~held_out).join(labels, "doc_id"), "text", "toxic")
+    model = toxicity.train(docs, table(spark, folder, "labels").filter(~held_out), "toxic")
     return toxicity.score_sentences(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending"
     )

@@ -33,9 +33,9 @@ class Encoder:
         self.recent: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids as 32-bit integers, with the end id last."""
-        words = (text or "").encode().split()
+    def encode(self, text: bytes | None) -> bytes:
+        """Ids of UTF-8 text as 32-bit integers, with the end id last."""
+        words = (text or b"").split()
         if len(self.recent) > RECENT_WORDS:
             self.recent, self.older = {}, self.recent
         new = []
@@ -86,7 +86,7 @@ def write_token_files(
         for batch in batches:
             for first in range(0, batch.num_rows, 512):
                 rows = batch.slice(first, 512)
-                ids = [encoder.encode(text.as_py()) for text in rows.column(1)]
+                ids = [encoder.encode(text.as_py()) for text in rows.column(1).cast(pa.binary())]
                 lengths = np.array([len(own) // 4 for own in ids], np.int64)
                 ends = np.concatenate([[0], np.cumsum(lengths)])
                 values = pa.array(np.frombuffer(b"".join(ids), np.int32))

@@ -94,17 +94,26 @@ def fit(
 
 
 def train(
-    docs: DataFrame, text_col: str, label_col: str, docs_per_label: int = 10_000, vocabulary: int = 4000
+    docs: DataFrame,
+    labels: DataFrame,
+    label_col: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    docs_per_label: int = 10_000,
+    vocabulary: int = 4000,
 ) -> ToxicityModel:
-    """Learn from labelled documents (label 1 is toxic, all others clean).
+    """Learn from the ``docs`` that ``labels`` marks by id (label 1 is toxic, all others clean).
 
-    About ``docs_per_label`` documents of each label are used.  The
-    ``vocabulary`` words and stems that mark toxic ones most clearly get a
-    weight, so neither grows with the corpus.  Null texts and labels teach
-    nothing; without any documents all texts score near 0.
+    About ``docs_per_label`` labels of each kind are drawn, so few that they
+    can be sent to the tasks that read the documents.  The ``vocabulary``
+    words and stems that mark toxic ones most clearly get a weight, so
+    neither grows with the corpus.  Null texts, ids and labels teach nothing;
+    without any documents all texts score near 0.
     """
-    toxic = docs.select(F.col(text_col).alias("text"), (F.col(label_col) == 1).cast("int").alias("label"))
-    sample = staged(labelled_sample(toxic, "text", "label", docs_per_label), "toxicity")
+    marks = labels.select(F.col(id_col).alias("id"), (F.col(label_col) == 1).cast("int").alias("label"))
+    drawn = F.broadcast(labelled_sample(marks, "label", docs_per_label, draw_by="id"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
+    sample = staged(texts.join(drawn, "id").select("text", "label", "weight"), "toxicity")
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         found: dict[str, list[int]] = {}

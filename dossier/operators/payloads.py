@@ -41,7 +41,7 @@ def report_files(payloads: DataFrame) -> DataFrame:
     """Metadata of files named ``<version_id>.<ext>`` with a known extension (no bytes)."""
     return (
         payload_scan(payloads.select("path", "modificationTime", "length", F.lit(None).cast("binary").alias("content")))
-        .filter(F.col("version_id").isNotNull())
+        .filter(F.col("stem") == F.col("version_id").cast("string"))
         .withColumn(
             "kind",
             F.when(F.col("extension") == "pdf", 1).when(F.col("extension").isin(*OFFICE), 2).otherwise(3),

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dossier.functions.dates import as_date, parsed_publish_date
-from dossier.functions.joins import spread
 from dossier.functions.keys import object_key
 from dossier.functions.text import digits_to_int, is_blank, safe_title, strip_ws
 from dossier.functions.urls import absolute_url, query_param_id
@@ -63,10 +62,6 @@ def typed_rows(listing: DataFrame, as_of: dt.date) -> DataFrame:
     Text cells are stripped; the date falls back to ``as_of``; a blank
     company cell means "no single company" (-1); pages must be ASCII digits.
     """
-    if not listing.isStreaming:
-        # The typing is CPU-heavy (regular expressions, date parsing); spread a
-        # small input over the cores.  Large inputs already are, and pass through.
-        listing = spread(listing, "page_id", "row_idx")
     parsed = parsed_publish_date("date_text")
     blank_company = is_blank("company_text")
     company_id = F.when(blank_company, F.lit(-1).cast("bigint")).otherwise(

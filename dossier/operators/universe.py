@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dossier.config import DEFAULT_PLACEHOLDER_TICKER
-from dossier.functions.joins import flag_matches, sized_broadcast
+from dossier.functions.joins import flag_matches
 from dossier.operators.filters import active_companies
 
 NO_COMPANY = -1
@@ -60,7 +60,7 @@ def global_universe(
 ) -> DataFrame:
     """(company_id, company_key) of every active mapped company; crosswalk repeats kept."""
     active = active_companies(company_info, placeholder).select("company_key")
-    return company_map.join(sized_broadcast(active), "company_key").select("company_id", "company_key")
+    return company_map.join(active, "company_key").select("company_id", "company_key")
 
 
 def country_universe(
@@ -68,7 +68,7 @@ def country_universe(
 ) -> DataFrame:
     """(ticker, company_id) of one country's active mapped companies."""
     active = active_companies(company_info, placeholder).filter(F.col("listing_country") == country)
-    return company_map.join(sized_broadcast(active.select("company_key", "ticker")), "company_key").select(
+    return company_map.join(active.select("company_key", "ticker"), "company_key").select(
         "ticker", "company_id"
     )
 

@@ -27,7 +27,7 @@ def archive_ingest(
     """
     members = (
         archive_expand(bundles)
-        .filter(F.col("name").rlike(r"^[0-9]+\.pdf\z") & F.col("content").isNotNull())
+        .filter(F.col("name").rlike(r"^(0|[1-9][0-9]*)\.pdf\z") & F.col("content").isNotNull())
         .withColumn("version_id", F.regexp_extract("name", r"^([0-9]+)\.pdf$", 1).try_cast("bigint"))
         .filter(F.col("version_id").isNotNull())
     )
@@ -41,7 +41,7 @@ def archive_ingest(
     )
     landed = (
         payloads.select(base_name("path").alias("name"))
-        .filter(F.col("name").rlike(r"^[0-9]+\.pdf\z"))
+        .filter(F.col("name").rlike(r"^(0|[1-9][0-9]*)\.pdf\z"))
         .select(F.regexp_extract("name", r"^([0-9]+)\.pdf$", 1).try_cast("bigint").alias("version_id"))
         .dropna()
         .distinct()

@@ -69,10 +69,10 @@ def backfill(
     )
     candidates = _materialize(candidates, f"{work_dir}/candidates")
     ready = candidates.filter(F.col("reason").isNull())
-    stored = store_and_upsert(ready, payloads, target, store, work_dir, loaded_at)
+    stored, unstored = store_and_upsert(ready, payloads, target, store, work_dir, loaded_at)
     return BackfillResult(
         stored=stored.select(*BACKFILL_COLUMNS),
-        failed=candidates.filter(F.col("reason").isNotNull()).select(*BACKFILL_COLUMNS, "reason"),
+        failed=candidates.filter(F.col("reason").isNotNull()).unionByName(unstored).select(*BACKFILL_COLUMNS, "reason"),
     )
 
 

@@ -3,14 +3,15 @@
 Each bundle is opened from its bytes inside ``mapInArrow`` with the
 standard library's ``zipfile``.  Member paths are data, never output
 paths: only the base name is kept, ``__MACOSX/`` entries and paths with
-``..`` are skipped, and a member larger than the cap is listed without
-its bytes instead of being inflated.
+``..`` are skipped, and a member that is larger than the cap or damaged is
+listed without its bytes.
 """
 
 from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,8 +39,11 @@ def usable_member(member_path: str) -> bool:
 
 
 def _read_capped(archive: zipfile.ZipFile, info: zipfile.ZipInfo, cap: int) -> bytes | None:
-    with archive.open(info) as member:
-        data = member.read(cap + 1)
+    try:
+        with archive.open(info) as member:
+            data = member.read(cap + 1)
+    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError):
+        return None
     return None if len(data) > cap else data
 
 

@@ -3,7 +3,8 @@
 UTF-16 files must be read with ``multiLine`` (otherwise rows break at
 embedded line breaks); quotes are escaped by doubling.  Each part file
 carries its own header, which the reader skips per file, so appended
-folders read back cleanly.  An empty string may come back as null.
+folders read back cleanly.  Outer white space, line breaks, empty strings
+and nulls all come back as they were.
 """
 
 from __future__ import annotations
@@ -15,10 +16,15 @@ from pyspark.sql import types as T
 from dossier.schemas import REPORT_RECORD
 
 STAGING_ENCODING = "UTF-16"
+# Read as null in place of "", so that only an unquoted empty cell is null.
+NOT_IN_TEXT = "\u0001"
 
 
 def _options(encoding: str) -> dict:
-    return {"header": "true", "encoding": encoding, "multiLine": "true", "escape": '"', "quote": '"'}
+    return {
+        "header": "true", "encoding": encoding, "multiLine": "true", "escape": '"', "quote": '"',
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    }
 
 
 def csv_scan(
@@ -26,7 +32,7 @@ def csv_scan(
 ) -> DataFrame:
     """A CSV batch read with declared types; an absent path is an empty batch."""
     try:
-        return spark.read.schema(schema).options(**_options(encoding)).csv(path)
+        return spark.read.schema(schema).options(**_options(encoding), nullValue=NOT_IN_TEXT).csv(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], schema)

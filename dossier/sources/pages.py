@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dossier.config import DEFAULT_COUNTRY_ALIASES, DEFAULT_GRID_ID
-from dossier.functions.joins import spread
 
 # Cell class prefixes of the grid ("<name>-column") and the text column each fills.
 CELL_TEXT_COLUMNS = {
@@ -254,8 +253,6 @@ def parse_pages(pages: DataFrame, grid_id: str = DEFAULT_GRID_ID, carry: dict |
         *[n for n, _ in PASSTHROUGH if n != "status"], "html", status_column("html", grid_id).alias("status"),
         *[expr.alias(name) for name, expr in carry.items()],
     )
-    if not pages.isStreaming:
-        prepared = spread(prepared, "page_id")
     extra = [prepared.schema[name] for name in carry]
     schema = T.StructType(PARSED_PAGE.fields[: len(PASSTHROUGH)] + extra + PARSED_PAGE.fields[len(PASSTHROUGH):])
     return prepared.mapInArrow(_arrow_parse(grid_id, tuple(carry)), schema)

@@ -4,7 +4,8 @@ The alerts table is the state: a key is alerted only if no earlier batch
 alerted it, so each key is alerted once, also across restarts.  Rows are
 assumed to land in capture order, so the first alert carries the earliest
 sighting.  A micro-batch writes its alerts to ``alerts/epoch=<id>``; a
-replay of a batch that finished writing does nothing.
+replay of a batch that finished writing does nothing, and one that did not
+finish ignores what its first attempt left behind.
 """
 
 from __future__ import annotations
@@ -53,17 +54,19 @@ class WatchlistAlerts:
     def alerts_dir(self) -> str:
         return f"{self.state_dir}/alerts"
 
-    def alerted(self) -> DataFrame:
+    def alerted(self, without_epoch: int = -1) -> DataFrame:
+        """All alerts, but for those that one batch wrote."""
         if not exists(self.alerts_dir):
             return self.spark.createDataFrame([], ALERT_DDL)
-        return self.spark.read.schema(ALERT_DDL + ", epoch int").parquet(self.alerts_dir).select(*ALERT_COLUMNS)
+        alerts = self.spark.read.schema(ALERT_DDL + ", epoch int").parquet(self.alerts_dir)
+        return alerts.filter(F.col("epoch") != without_epoch).select(*ALERT_COLUMNS)
 
     def process_batch(self, rows: DataFrame, epoch: int) -> None:
         out = f"{self.alerts_dir}/epoch={epoch}"
         if is_complete(out):
             return
         fresh = first_sightings(rows, self.watchlist, self.reports, self.list_id, self.as_of)
-        earlier = self.alerted().select(*REPORT_KEY)
+        earlier = self.alerted(without_epoch=epoch).select(*REPORT_KEY)
         fresh.join(earlier, REPORT_KEY, "left_anti").write.mode("overwrite").parquet(out)
 
     def run_available(self) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from dossier.config import LoadParams
 from dossier.operators.records import typed_rows
 from dossier.plans.evaluate import evaluate
-from dossier.plans.load import split_pages, store_documents, upsert_stored
+from dossier.plans.load import FAILURE, split_pages, store_documents, upsert_stored
 from dossier.schemas import ACCEPTED_COLUMNS, ACCEPTED_DDL, RESULT_PAGES
 from dossier.session import new_run_dir
 from dossier.sources.filesystem import open_fs
@@ -89,8 +89,11 @@ class IncrementalIngest:
         return self.spark.read.parquet(frozen)
 
     def write_documents(self, accepted: DataFrame, epoch: int) -> DataFrame:
-        """Write the batch's documents (identical bytes on a replay)."""
-        return store_documents(accepted, self.payloads, self.store, new_run_dir(self.spark, f"stream-docs-{epoch}"))
+        """Write the batch's documents (identical bytes on a replay); keeps and returns the rows that are stored."""
+        outcome = store_documents(accepted, self.payloads, self.store, new_run_dir(self.spark, f"stream-docs-{epoch}"))
+        stored = f"{self.state_dir}/stored/epoch={epoch}"
+        outcome.filter(F.col(FAILURE).isNull()).drop(FAILURE).write.mode("overwrite").parquet(stored)
+        return self.spark.read.schema(accepted.schema).parquet(stored)
 
     def apply(self, accepted: DataFrame, epoch: int) -> None:
         """Documents first, then the upsert."""
@@ -121,9 +124,9 @@ class IncrementalIngest:
 
     def added(self) -> DataFrame:
         """Rows added to the target by committed batches."""
-        if not exists(f"{self.state_dir}/accepted"):
+        if not exists(f"{self.state_dir}/stored"):
             return self.spark.createDataFrame([], ACCEPTED_DDL)
-        rows = self.spark.read.parquet(f"{self.state_dir}/accepted")
+        rows = self.spark.read.parquet(f"{self.state_dir}/stored")
         committed = [int(e) for e in self._committed_epochs()]
         return rows.filter(F.col("epoch").isin(committed)).select(*ACCEPTED_COLUMNS)
 

@@ -1,8 +1,10 @@
-"""Join helpers: the size-checked broadcast, the scattered fallback, and spreading small inputs."""
+"""Join helpers: equal flags with and without scattered keys, and no work before an action."""
+
+import datetime as dt
 
 from pyspark.sql import functions as F
 
-from dossier.functions.joins import fits_broadcast, flag_matches, spread
+from dossier.functions.joins import flag_matches
 
 
 def test_fallback_join_gives_the_same_flags(spark):
@@ -13,20 +15,30 @@ def test_fallback_join_gives_the_same_flags(spark):
     lookup = spark.createDataFrame([(1, "India"), (2, "China"), (2, "China"), (4, "India")],
                                    "company_id bigint, country string")
     never = F.col("company_id").isNull() | (F.col("company_id") == -1)
-    broadcast = flag_matches(fact, lookup, ["company_id", "country"], "hit")
-    shuffled = flag_matches(fact, lookup, ["company_id", "country"], "hit", max_rows=0,
+    plain = flag_matches(fact, lookup, ["company_id", "country"], "hit")
+    shuffled = flag_matches(fact, lookup, ["company_id", "country"], "hit",
                             never_matches=never, spread_by=("row_id",))
     as_set = lambda df: sorted((r.row_id, r.hit) for r in df.collect())
-    assert as_set(broadcast) == as_set(shuffled)
+    assert as_set(plain) == as_set(shuffled)
     assert len(as_set(shuffled)) == 300
 
 
-def test_size_check_and_spread(spark):
-    small = spark.range(10)
-    assert fits_broadcast(small, 10) and not fits_broadcast(small, 9)
-    one = spark.range(0, 1000, numPartitions=1)
-    spread_one = spread(one, "id")
-    assert spread_one.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism + 1)
-    assert spread(many, "id") is many
-    assert sorted(r.id for r in spread_one.collect()) == list(range(1000))
+def test_plans_are_built_without_running_anything(spark, data_root, tmp_path):
+    from dossier.operators.records import typed_rows
+    from dossier.sources.pages import parse_pages
+    from dossier.sources.store import ObjectStore
+    from dossier.sources.tables import Tables
+
+    tables = Tables(spark, f"{data_root}/sf0.001")
+    listing = tables.listing.dropDuplicates(["page_id", "row_idx"])
+    pages = tables.result_pages.dropDuplicates(["page_id"])
+    ids = tables.company_map.select("company_id")
+    docs = tables.payloads.select(F.col("path").alias("object_key"), "content").dropDuplicates()
+    spark.sparkContext.setJobGroup("plans-only", "building plans")
+    try:
+        flag_matches(typed_rows(listing, dt.date(2025, 6, 1)), ids, ["company_id"], "known")
+        parse_pages(pages)
+        ObjectStore(str(tmp_path)).put(docs)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("plans-only")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
