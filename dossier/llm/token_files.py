@@ -3,51 +3,88 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from dossier.session import ship_package
 
 RECENT_WORDS = 400_000
+# Lower-case words of ASCII and western letters; "<" may begin a special token.
+PLAIN = re.compile("[!-;=-@\\[-~\u00df-\u00f6\u00f8-\u00ff]+")
+# How the tokenizers divide such a word before they look for tokens.
+PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9]|[^a-z0-9\u00df-\u00f6\u00f8-\u00ff]+")
+END_OF_PIECE = "</w>"
 
 
 class Encoder:
     """Encode texts word by word, each distinct word once while it is remembered.
 
     White space never becomes a token or joins one with the tokenizers this
-    is made for, so the ids of a text are those of its words in a row.
+    is made for, which ignore case, divide words as ``PIECE`` does and mark
+    the last token of each piece.  The ids of a text are those of its words in
+    a row.  Plain words are cut here and sent together to a copy of the
+    tokenizer that only merges; all others take the whole tokenizer.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.merger = Tokenizer.from_str(tokenizer_json)
+        self.merger.normalizer = normalizers.Sequence([])
+        self.merger.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        vocabulary = self.merger.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[number for token, number in vocabulary.items() if token.endswith(END_OF_PIECE)]] = True
         self.end = np.int32(end_id).tobytes()
         self.recent: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
-    def encode(self, text: bytes | None) -> bytes:
-        """Ids of UTF-8 text as 32-bit integers, with the end id last."""
-        words = (text or b"").split()
+    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        """Ids of UTF-8 texts as 32-bit integers, each with the end id last."""
+        # Special tokens are told by their case.
+        split = [text.split() if b"<" in text else text.lower().split() for text in (text or b"" for text in texts)]
         if len(self.recent) > RECENT_WORDS:
             self.recent, self.older = {}, self.recent
         new = []
-        for word in set(words).difference(self.recent):
+        for word in set(filterfalse(self.recent.__contains__, chain.from_iterable(split))):
             if word in self.older:
                 self.recent[word] = self.older[word]
             else:
                 new.append(word)
-        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        for word, encoding in zip(new, encoded):
+        self._learn(new)
+        return [b"".join([*map(self.recent.__getitem__, words), self.end]) for words in split]
+
+    def _learn(self, words: list[bytes]) -> None:
+        plain, pieces, counts, others = [], [], [], []
+        for word in words:
+            if PLAIN.fullmatch(text := word.decode()):
+                own = PIECE.findall(text)
+                plain.append(word)
+                pieces += own
+                counts.append(len(own))
+            else:
+                others.append(word)
+        ids = np.array(self.merger.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, np.int32)
+        ends = (np.flatnonzero(self.closes[ids])[np.cumsum(counts, dtype=np.int64) - 1] + 1) * 4
+        found, start = ids.tobytes(), 0
+        for word, end in zip(plain, ends.tolist()):
+            self.recent[word] = found[start:end]
+            start = end
+        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False)
+        for word, encoding in zip(others, encoded):
             self.recent[word] = array("i", encoding.ids).tobytes()
-        return b"".join([*map(self.recent.__getitem__, words), self.end])
 
 
 @lru_cache(maxsize=1)
@@ -86,7 +123,7 @@ def write_token_files(
         for batch in batches:
             for first in range(0, batch.num_rows, 512):
                 rows = batch.slice(first, 512)
-                ids = [encoder.encode(text.as_py()) for text in rows.column(1).cast(pa.binary())]
+                ids = encoder.encode(rows.column(1).cast(pa.binary()).to_pylist())
                 lengths = np.array([len(own) // 4 for own in ids], np.int64)
                 ends = np.concatenate([[0], np.cumsum(lengths)])
                 values = pa.array(np.frombuffer(b"".join(ids), np.int32))
