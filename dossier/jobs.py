@@ -551,3 +551,9 @@ def repair_duplicate_keys(spark, folder):
 def broker_format_mix(spark, folder):
     """Per broker, the share of listed document links by format type."""
     return activity.broker_format_mix(_t(spark, folder).listing)
+
+
+def report_revisions(spark, folder):
+    """Fields that an upsert from the catalog would change in the target, with both values."""
+    t = _t(spark, folder)
+    return reconcile.report_revisions(t.report_catalog, t.reports)

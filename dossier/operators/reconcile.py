@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.config import DEFAULT_PDF_MARKER
@@ -187,3 +187,30 @@ def duplicate_report_keys(reports: DataFrame) -> DataFrame:
         )
         .filter(F.col("copies") >= 2)
     )
+
+
+def report_revisions(catalog: DataFrame, reports: DataFrame) -> DataFrame:
+    """Fields in which catalog and target differ for the same key, with both values as text.
+
+    Each side is reduced to one row per key before the join: the dated catalog
+    row that an upsert would write, and the latest loaded copy of the target.
+    Null and empty text are equal.
+    """
+    order = ["date_published", "headline", "contributor", "analyst", "company_id", "report_type", "pages"]
+    after = catalog.filter(F.col("date_published").isNotNull()).groupBy(*REPORT_KEY).agg(
+        F.max(F.struct(*order)).alias("_after")
+    )
+    current = reports.groupBy(*REPORT_KEY).agg(F.max(F.struct("loaded_at", *order)).alias("_current"))
+
+    def text(side: str, field: str) -> Column:
+        return F.nullif(F.col(f"{side}.{field}").cast("string"), F.lit(""))
+
+    fields = F.array(*[
+        F.struct(F.lit(f).alias("field"), text("_current", f).alias("current_value"), text("_after", f).alias("value_after"))
+        for f in RECORD_FIELDS
+    ])
+    return (
+        current.join(after, REPORT_KEY)
+        .select(*REPORT_KEY, F.inline(fields))
+        .filter(~F.col("current_value").eqNullSafe(F.col("value_after")))
+    )
