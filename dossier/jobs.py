@@ -557,3 +557,17 @@ def report_revisions(spark, folder):
     """Fields that an upsert from the catalog would change in the target, with both values."""
     t = _t(spark, folder)
     return reconcile.report_revisions(t.report_catalog, t.reports)
+
+
+def landing_gaps(spark, folder):
+    """Accepted reports, from grid rows and result pages, whose document has not landed."""
+    t = _t(spark, folder)
+    captured = pages.grid_rows(pages.parse_pages(t.result_pages).filter(pages.scope_ok_column()))
+    rows = [
+        records.typed_rows(found, PAGES_RUN.as_of).withColumn("source", F.lit(number))
+        for number, found in enumerate([t.listing, captured])
+    ]
+    return reconcile.landing_gaps(
+        rows[0].unionByName(rows[1]), t.reports, t.payloads, t.company_map, t.company_info,
+        blocked_contributors=LISTING_RUN.blocked_contributors,
+    )

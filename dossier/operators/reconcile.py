@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.config import DEFAULT_PDF_MARKER
+from dossier.functions.dates import utc_date
 from dossier.operators.filters import backfill_eligible, not_blocked
+from dossier.operators.payloads import report_files
 from dossier.operators.universe import passes_gate, with_coverage
 from dossier.schemas import CATALOG_COLUMNS
 from dossier.session import checkpointed
@@ -214,3 +216,41 @@ def report_revisions(catalog: DataFrame, reports: DataFrame) -> DataFrame:
         .select(*REPORT_KEY, F.inline(fields))
         .filter(~F.col("current_value").eqNullSafe(F.col("value_after")))
     )
+
+
+def landing_gaps(
+    rows: DataFrame,
+    reports: DataFrame,
+    payloads: DataFrame,
+    company_map: DataFrame,
+    company_info: DataFrame,
+    blocked_contributors=(),
+    pdf_marker: str = DEFAULT_PDF_MARKER,
+    lookback_days: int = 2,
+) -> DataFrame:
+    """Reports that a daily load would accept but whose document has not landed, one row per key.
+
+    ``rows`` are typed grid rows with a ``source`` number, which decides
+    between rows alike in time and place.  Each row is judged as of the UTC day
+    of its capture; the values come from the key's earliest accepted row.
+    """
+    day = utc_date("captured_at")
+    dated = rows.withColumn("capture_day", day).withColumn(
+        "date_published", F.when(F.col("date_defaulted"), day).otherwise(F.col("date_published"))
+    )
+    wanted = dated.filter(
+        F.col("date_published").between(F.date_sub("capture_day", lookback_days), F.col("capture_day"))
+        & not_blocked("contributor", blocked_contributors)
+        & F.col("doc_href").contains(pdf_marker)
+        & (F.col("pages") >= 1)
+    )
+    accepted = with_coverage(new_reports(wanted, reports), company_map, company_info).filter(passes_gate())
+    values = ["capture_day", "company_id", "contributor", "headline", "doc_href"]
+    first = accepted.groupBy(*REPORT_KEY).agg(
+        F.min(F.struct("captured_at", "page_no", "row_idx", "page_id", "source", *values)).alias("_first")
+    )
+    landed = report_files(payloads).select("version_id").distinct()
+    return first.join(landed, "version_id", "left_anti").select(
+        "country", "_first.capture_day", "version_id",
+        *[f"_first.{name}" for name in values[1:]],
+    )
