@@ -11,6 +11,7 @@ from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 from dossier.session import ship_package
 
 RECENT_WORDS = 400_000
+SLICE_BYTES = 16 << 20
 # Lower-case words of ASCII and western letters; "<" may begin a special token.
 PLAIN = re.compile("[!-;=-@\\[-~\u00df-\u00f6\u00f8-\u00ff]+")
 # How the tokenizers divide such a word before they look for tokens.
@@ -47,41 +49,54 @@ class Encoder:
         vocabulary = self.merger.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[number for token, number in vocabulary.items() if token.endswith(END_OF_PIECE)]] = True
-        self.end = np.int32(end_id).tobytes()
+        self.end_id = end_id
+        self.pieces: dict[str, bytes] = {}
         self.recent: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        """Ids of UTF-8 texts as 32-bit integers, each with the end id last."""
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each text closed by the end id, and how many each has."""
+        texts = pc.fill_null(texts, "")
         # Special tokens are told by their case.
-        split = [text.split() if b"<" in text else text.lower().split() for text in (text or b"" for text in texts)]
+        words = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<"), texts, pc.ascii_lower(texts)))
+        coded = words.flatten().dictionary_encode()
+        encoded = self._words(coded.dictionary.cast(pa.binary()).to_pylist())
+        ends = np.cumsum([0, *map(len, encoded)]) // 4
+        by_word = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(encoded), np.int32))
+        ids = by_word.take(coded.indices)
+        bounds = ids.offsets.to_numpy()[words.offsets.to_numpy()]
+        return np.insert(ids.flatten().to_numpy(), bounds[1:], self.end_id), np.diff(bounds) + 1
+
+    def _words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of distinct words as 32-bit integers."""
         if len(self.recent) > RECENT_WORDS:
             self.recent, self.older = {}, self.recent
         new = []
-        for word in set(filterfalse(self.recent.__contains__, chain.from_iterable(split))):
+        for word in filterfalse(self.recent.__contains__, words):
             if word in self.older:
                 self.recent[word] = self.older[word]
             else:
                 new.append(word)
         self._learn(new)
-        return [b"".join([*map(self.recent.__getitem__, words), self.end]) for words in split]
+        return [self.recent[word] for word in words]
 
     def _learn(self, words: list[bytes]) -> None:
-        plain, pieces, counts, others = [], [], [], []
+        plain, others = {}, []
         for word in words:
             if PLAIN.fullmatch(text := word.decode()):
-                own = PIECE.findall(text)
-                plain.append(word)
-                pieces += own
-                counts.append(len(own))
+                plain[word] = PIECE.findall(text)
             else:
                 others.append(word)
-        ids = np.array(self.merger.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, np.int32)
-        ends = (np.flatnonzero(self.closes[ids])[np.cumsum(counts, dtype=np.int64) - 1] + 1) * 4
+        if len(self.pieces) > RECENT_WORDS:
+            self.pieces = {}
+        new = list(set(chain.from_iterable(plain.values())).difference(self.pieces))
+        ids = np.array(self.merger.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, np.int32)
         found, start = ids.tobytes(), 0
-        for word, end in zip(plain, ends.tolist()):
-            self.recent[word] = found[start:end]
+        for piece, end in zip(new, ((np.flatnonzero(self.closes[ids]) + 1) * 4).tolist(), strict=True):
+            self.pieces[piece] = found[start:end]
             start = end
+        for word, own in plain.items():
+            self.recent[word] = b"".join([self.pieces[piece] for piece in own])
         encoded = self.tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False)
         for word, encoding in zip(others, encoded):
             self.recent[word] = array("i", encoding.ids).tobytes()
@@ -121,15 +136,14 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = worker_encoder(tokenizer_json, end_id), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for first in range(0, batch.num_rows, 512):
-                rows = batch.slice(first, 512)
-                ids = encoder.encode(rows.column(1).cast(pa.binary()).to_pylist())
-                lengths = np.array([len(own) // 4 for own in ids], np.int64)
-                ends = np.concatenate([[0], np.cumsum(lengths)])
-                values = pa.array(np.frombuffer(b"".join(ids), np.int32))
+            size = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, SLICE_BYTES))
+            for first in range(0, batch.num_rows, size):
+                rows = batch.slice(first, size)
+                ids, lengths = encoder.encode(rows.column(1))
+                ends = np.cumsum([0, *lengths])
                 columns = [
-                    rows.column(0), pa.array(np.full(len(ids), part, np.int32)), pa.array(before + ends[:-1]),
-                    pa.array(lengths), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values),
+                    rows.column(0), pa.array(np.full(len(lengths), part, np.int32)), pa.array(before + ends[:-1]),
+                    pa.array(lengths, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids),
                 ]
                 before += int(ends[-1])
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "part", "start", "n_tokens", "token_ids"])
