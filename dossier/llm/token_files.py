@@ -20,7 +20,7 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 from dossier.session import ship_package
 
 RECENT_WORDS = 400_000
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 # Lower-case words of ASCII and western letters; "<" may begin a special token.
 PLAIN = re.compile("[!-;=-@\\[-~\u00df-\u00f6\u00f8-\u00ff]+")
 # How the tokenizers divide such a word before they look for tokens.
@@ -52,7 +52,6 @@ class Encoder:
         self.end_id = end_id
         self.pieces: dict[str, bytes] = {}
         self.recent: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text closed by the end id, and how many each has."""
@@ -70,14 +69,8 @@ class Encoder:
     def _words(self, words: list[bytes]) -> list[bytes]:
         """Ids of distinct words as 32-bit integers."""
         if len(self.recent) > RECENT_WORDS:
-            self.recent, self.older = {}, self.recent
-        new = []
-        for word in filterfalse(self.recent.__contains__, words):
-            if word in self.older:
-                self.recent[word] = self.older[word]
-            else:
-                new.append(word)
-        self._learn(new)
+            self.recent = {}
+        self._learn(list(filterfalse(self.recent.__contains__, words)))
         return [self.recent[word] for word in words]
 
     def _learn(self, words: list[bytes]) -> None:
