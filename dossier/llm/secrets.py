@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,11 +43,13 @@ def candidates(text: str | None) -> list[tuple[str, int, int, str]]:
     found += [("access", *m.span(), m[0]) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span(), m[0]) for m in HEX.finditer(text)]
     taken = sorted((start, end) for _, start, end, _ in found)
+    starts = [start for start, _ in taken]
+    furthest = [0, *accumulate((end for _, end in taken), max)]
     for match in BARE.finditer(text):
         value = match[0]
         if value.isalpha() or value.isdigit() or entropy(value) < 3.2:
             continue
-        if not any(start < match.end() and match.start() < end for start, end in taken):
+        if furthest[bisect_left(starts, match.end())] <= match.start():
             found.append(("bare", *match.span(), value))
     return found
 
