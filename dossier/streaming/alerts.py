@@ -40,7 +40,7 @@ def first_sightings(
 
 class WatchlistAlerts:
     def __init__(self, spark: SparkSession, source_dir: str, state_dir: str, watchlist: DataFrame,
-                 reports: DataFrame, list_id: str, as_of: dt.date, max_files_per_trigger: int | None = 1):
+                 reports: DataFrame, list_id: str, as_of: dt.date, max_files_per_trigger: int | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.state_dir = state_dir.rstrip("/")

@@ -46,7 +46,7 @@ class IncrementalIngest:
         store: ObjectStore,
         params: LoadParams,
         loaded_at: dt.datetime,
-        max_files_per_trigger: int | None = 1,
+        max_files_per_trigger: int | None = None,
         watchlist: DataFrame | None = None,
     ):
         self.spark = spark

@@ -49,7 +49,7 @@ def counts_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def run_page_counts(
-    spark: SparkSession, source_dir: str, state_dir: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, source_dir: str, state_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream landed pages into the counts table until caught up; returns the table."""
     table = counts_table(spark, f"{state_dir}/counts")
