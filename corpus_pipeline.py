@@ -29,11 +29,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and one of rows with the same id.
+    """Keep one document of each near-duplicate group: the one with the smallest id.
 
-    Documents without an id count as one id, smaller than all others.
+    Documents with the same id, or without one, are told apart by a hash of
+    their text, so only copies are dropped.  No id is smaller than any other.
     """
-    keyed = docs.select(F.struct("doc_id").alias("key"), F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"))
+    key = F.struct("doc_id", F.md5("text").alias("text_hash")).alias("key")
+    keyed = docs.select(key, F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"))
     found = simhash.simhash_components(
         keyed.select("key", "row.text"), id_col="key", shingle_words=3, max_distance=2
     )

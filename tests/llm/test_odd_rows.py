@@ -1,6 +1,7 @@
 """Every text operator on nulls, empty and long texts, repeated rows, clashing columns and empty tables."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,3 +118,12 @@ def test_pipeline_drops_copies_benchmark_text_and_wordless_text(spark, folder):
     assert ids(corpus_pipeline.keep_known_languages(spark, docs, folder)) == ids(docs) - {23}
     assert ids(corpus_pipeline.drop_near_duplicates(spark, docs, folder)) & {20, 21} == {20}
     assert ids(corpus_pipeline.drop_contaminated(spark, docs, folder)) == ids(docs) - {22}
+
+
+def test_only_near_duplicates_are_dropped_whatever_their_ids(spark, folder):
+    rng = random.Random(1)
+    a, b, c, d, e = (" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=60)) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, d), (2, a), (3, d), (4, e), (4, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, folder).collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [(None, a), (None, b), (1, c), (1, d), (4, e)]))
