@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from dossier.llm.common import per_batch, staged
 
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(FACTOR), -1, 1 << 64))
+
 
 def patience(left: list[int], right: list[int]) -> list[tuple[int, int]]:
     """Positions of equal lines of two texts, both rising.
@@ -60,38 +63,43 @@ def rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return run[::-1]
 
 
-def common_blocks(later: list[int], words: list[int], earlier: list[int], least_words: int) -> list[tuple[int, int]]:
+def passages(lines: np.ndarray, words: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, hash) of the shortest runs with ``least_words`` words that start or end at each line.
+
+    Every line of a longer run is in one of them that lies within the run, so
+    two texts share a run exactly where they share such passages.  Both
+    ``start`` and ``end`` (exclusive) never fall.
+    """
+    size = len(lines)
+    total = np.append(0, np.cumsum(words, dtype=np.int64))
+    end = np.searchsorted(total, total[:-1] + least_words)
+    start = np.searchsorted(total, total[1:] - least_words, "right") - 1
+    place = np.arange(size)
+    starting, ending = end <= size, start >= 0
+    both = np.unique(np.append((place * (size + 1) + end)[starting], (start * (size + 1) + place + 1)[ending]))
+    start, end = both // (size + 1), both % (size + 1)
+    # A polynomial of the line hashes modulo 2**64, whose differences give the hash of any run.
+    powers = np.cumprod(np.full(size, FACTOR))
+    summed = np.append(np.uint64(0), np.cumsum(lines.view(np.uint64) * powers))
+    back = np.cumprod(np.full(size, INVERSE))
+    return start, end, ((summed[end] - summed[start]) * back[start]).view(np.int64)
+
+
+def common_blocks(
+    later: list[int], words: list[int], earlier: list[int], earlier_words: list[int], least_words: int
+) -> list[tuple[int, int]]:
     """(first, last) lines of ``later`` that follow each other in ``earlier`` too and have enough words."""
-    blocks: list[list[int]] = []
+    runs: list[list[int]] = []
     previous = (-2, -2)
     for a, b in patience(later, earlier):
         if (a - 1, b - 1) == previous:
-            blocks[-1][1] = a
+            runs[-1][1] = a
         else:
-            blocks.append([a, a])
+            runs.append([a, a])
         previous = (a, b)
-    return [(first, last) for first, last in blocks if sum(words[first:last + 1]) >= least_words]
-
+    blocks = [[first, last] for first, last in runs if sum(words[first:last + 1]) >= least_words]
 
-def overlaps(lines: list[dict], least_words: int, least_anchor_words: int) -> list[dict]:
-    """The earlier documents worth aligning with, from the lines of one document that earlier ones hold.
-
-    Only stretches of neighbouring lines with enough words can hold a block.
-    In each, every earlier document is taken by its rarest line there.
-    """
-    lines = sorted(lines, key=lambda line: line["position"])
-    stretches: list[list[dict]] = []
-    for line in lines:
-        if not stretches or line["position"] != stretches[-1][-1]["position"] + 1:
-            stretches.append([])
-        stretches[-1].append(line)
-    found = {}
-    for stretch in stretches:
-        if sum(line["words"] for line in stretch) >= least_words:
-            for line in sorted(stretch, key=lambda line: line["holders"]):
-                if line["words"] >= least_anchor_words:
-                    found.setdefault((line["first"]["id"], line["first"]["hash"]), line["first"])
-    return list(found.values())
+    return [(first, last) for first, last in blocks]
 
 
 def remove_repeated_blocks(
@@ -108,10 +116,10 @@ def remove_repeated_blocks(
     Documents are ordered by id.  ``removed`` lists the deleted blocks as
     ``first`` and ``last`` line (from 0) and the earlier document, ``source``.
 
-    Lines are compared by a hash of their words.  Each line leads to the
-    earliest document that holds it, so a passage in thousands of documents
-    makes one pair for each of them, not one for every two.  Lines shorter than
-    ``least_anchor_words`` words lead nowhere but are aligned with the others.
+    Lines are compared by a hash of their words.  Each run that just reaches
+    ``least_words`` words leads to the earliest document that holds it, so a
+    passage in thousands of documents makes one pair for each of them, not one
+    for every two, and each has a line of ``least_anchor_words`` words.
 
     Null texts stay null and empty texts empty.  Rows with the same id are
     ordered by a hash of their text; rows equal in both are one document and
@@ -124,48 +132,42 @@ def remove_repeated_blocks(
     doc_type = f"struct<id:{id_type},hash:long>"
 
     def split(batch: pa.RecordBatch) -> pa.RecordBatch:
-        hashes, words = [], []
+        hashes, words, runs = [], [], []
         for text in batch["text"]:
             lines = [line.split() for line in text.as_py().encode().split(b"\n")]
             own = np.fromiter((xxhash.xxh64_intdigest(b" ".join(line)) for line in lines), np.uint64, len(lines))
             hashes.append(own.view(np.int64))
-            words.append([len(line) for line in lines])
-        columns = [batch["doc"], pa.array(hashes, pa.list_(pa.int64())), pa.array(words, pa.list_(pa.int32()))]
-        return pa.RecordBatch.from_arrays(columns, ["doc", "hashes", "words"])
+            words.append(np.fromiter(map(len, lines), np.int32, len(lines)))
+            start, end, passage = passages(hashes[-1], words[-1], least_words)
+            anchors = np.append(0, np.cumsum(words[-1] >= least_anchor_words))
+            runs.append(np.unique(passage[anchors[end] > anchors[start]]))
+        longs = pa.list_(pa.int64())
+        columns = [batch["doc"], pa.array(hashes, longs), pa.array(words, pa.list_(pa.int32())), pa.array(runs, longs)]
+        return pa.RecordBatch.from_arrays(columns, ["doc", "hashes", "words", "passages"])
 
     texts = keyed.filter(F.col("text").isNotNull())
-    lines = staged(per_batch(texts, split, f"doc {doc_type}, hashes array<long>, words array<int>"), "lines")
-    each = lines.select("doc", F.posexplode(F.arrays_zip("hashes", "words")).alias("position", "line")).select(
-        "doc", "position", F.col("line.hashes").alias("line"), F.col("line.words").alias("words")
-    ).filter("words > 0")
-    holders = each.groupBy("line").agg(
-        F.min("doc").alias("first"), F.max("doc").alias("last"), F.count(F.lit(1)).alias("holders")
-    ).filter("first < last").drop("last")
-    held = each.join(holders, "line").filter("first < doc").groupBy("doc").agg(
-        F.collect_list(F.struct("position", "words", "holders", "first")).alias("held")
+    schema = f"doc {doc_type}, hashes array<long>, words array<int>, passages array<long>"
+    lines = staged(per_batch(texts, split, schema), "lines")
+    each = lines.select("doc", F.explode("passages").alias("passage"))
+    holders = each.groupBy("passage").agg(F.min("doc").alias("source"), F.max("doc").alias("last"))
+    repeated = holders.filter("source < last").drop("last")
+    pairs = each.join(repeated, "passage").filter("source < doc").select("doc", "source").distinct()
+    once = lines.select("doc", "hashes", "words").dropDuplicates(["doc"])
+    earlier = once.select(
+        F.col("doc").alias("source"), F.col("hashes").alias("earlier"), F.col("words").alias("earlier_words")
     )
-
-    def choose(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [overlaps(own, least_words, least_anchor_words) for own in batch["held"].to_pylist()]
-        kind = pa.list_(batch.schema.field("doc").type)
-        return pa.RecordBatch.from_arrays([batch["doc"], pa.array(found, kind)], ["doc", "sources"])
-
-    chosen = per_batch(held, choose, f"doc {doc_type}, sources array<{doc_type}>")
-    pairs = chosen.select("doc", F.explode("sources").alias("source"))
-    once = lines.dropDuplicates(["doc"])
-    earlier = once.select(F.col("doc").alias("source"), F.col("hashes").alias("earlier"))
     aligned = pairs.join(earlier, "source").join(once, "doc")
 
     def align(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [
-            [{"first": first, "last": last} for first, last in common_blocks(own, words, other, least_words)]
-            for own, words, other in zip(*(batch[name].to_pylist() for name in ("hashes", "words", "earlier")))
+            [{"first": first, "last": last} for first, last in common_blocks(*texts, least_words)]
+            for texts in zip(*(batch[name].to_pylist() for name in ("hashes", "words", "earlier", "earlier_words")))
         ]
         kind = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
         return pa.RecordBatch.from_arrays([batch["doc"], batch["source"], pa.array(found, kind)], ["doc", "source", "blocks"])
 
     blocks = per_batch(
-        aligned.select("doc", "source", "hashes", "words", "earlier"), align,
+        aligned.select("doc", "source", "hashes", "words", "earlier", "earlier_words"), align,
         f"doc {doc_type}, source {doc_type}, blocks array<struct<first:long,last:long>>",
     ).select("doc", F.col("source.id").alias("source"), F.explode("blocks").alias("block"))
     removed = blocks.groupBy("doc").agg(
