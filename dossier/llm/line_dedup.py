@@ -107,7 +107,6 @@ def remove_repeated_blocks(
     id_col: str = "doc_id",
     text_col: str = "text",
     least_words: int = 20,
-    least_anchor_words: int = 5,
 ) -> DataFrame:
     """One row per document: its id, ``text`` without repeated blocks, ``n_lines`` and ``removed``.
 
@@ -119,7 +118,7 @@ def remove_repeated_blocks(
     Lines are compared by a hash of their words.  Each run that just reaches
     ``least_words`` words leads to the earliest document that holds it, so a
     passage in thousands of documents makes one pair for each of them, not one
-    for every two, and each has a line of ``least_anchor_words`` words.
+    for every two, and no block is missed, however short its lines.
 
     Null texts stay null and empty texts empty.  Rows with the same id are
     ordered by a hash of their text; rows equal in both are one document and
@@ -138,9 +137,7 @@ def remove_repeated_blocks(
             own = np.fromiter((xxhash.xxh64_intdigest(b" ".join(line)) for line in lines), np.uint64, len(lines))
             hashes.append(own.view(np.int64))
             words.append(np.fromiter(map(len, lines), np.int32, len(lines)))
-            start, end, passage = passages(hashes[-1], words[-1], least_words)
-            anchors = np.append(0, np.cumsum(words[-1] >= least_anchor_words))
-            runs.append(np.unique(passage[anchors[end] > anchors[start]]))
+            runs.append(np.unique(passages(hashes[-1], words[-1], least_words)[2]))
         longs = pa.list_(pa.int64())
         columns = [batch["doc"], pa.array(hashes, longs), pa.array(words, pa.list_(pa.int32())), pa.array(runs, longs)]
         return pa.RecordBatch.from_arrays(columns, ["doc", "hashes", "words", "passages"])
