@@ -88,7 +88,11 @@ def passages(lines: np.ndarray, words: np.ndarray, least_words: int) -> tuple[np
 def common_blocks(
     later: list[int], words: list[int], earlier: list[int], earlier_words: list[int], least_words: int
 ) -> list[tuple[int, int]]:
-    """(first, last) lines of ``later`` that follow each other in ``earlier`` too and have enough words."""
+    """(first, last) lines of ``later`` that follow each other in ``earlier`` too and have enough words.
+
+    One alignment leaves out passages that either text repeats or that changed
+    their order; these are then looked up one by one.
+    """
     runs: list[list[int]] = []
     previous = (-2, -2)
     for a, b in patience(later, earlier):
@@ -99,7 +103,27 @@ def common_blocks(
         previous = (a, b)
     blocks = [[first, last] for first, last in runs if sum(words[first:last + 1]) >= least_words]
 
-    return [(first, last) for first, last in blocks]
+    aligned = np.zeros(len(later) + 1, np.int64)
+    for first, last in blocks:
+        aligned[first + 1:last + 2] = 1
+    aligned = np.cumsum(aligned)
+    start, end, own = passages(np.array(later, np.int64), np.array(words), least_words)
+    left = np.flatnonzero(aligned[end] - aligned[start] < end - start)
+    if len(left):
+        other_start, _, other = passages(np.array(earlier, np.int64), np.array(earlier_words), least_words)
+        places = dict(zip(other[::-1].tolist(), other_start[::-1].tolist()))
+        done, shift = 0, None
+        for a, a_end, passage in zip(start[left].tolist(), end[left].tolist(), own[left].tolist()):
+            b = places.get(passage)
+            fresh = max(a, done)
+            if b is None or aligned[a_end] - aligned[fresh] == a_end - fresh:
+                continue
+            if shift == a - b and a <= done:
+                blocks[-1][1] = a_end - 1
+            else:
+                blocks.append([a, a_end - 1])
+            done, shift = a_end, a - b
+    return sorted((first, last) for first, last in blocks)
 
 
 def remove_repeated_blocks(
