@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dossier.functions.keys import base_name, object_key
 from dossier.plans.load import _materialize
-from dossier.sources.archives import archive_expand
+from dossier.sources.archives import MAX_MEMBER_BYTES, archive_expand
 from dossier.sources.store import ObjectStore
 
 
@@ -21,19 +21,23 @@ def archive_ingest(
 ) -> DataFrame:
     """One row per (country, version_id) of a catalog report found as ``<id>.pdf`` in a bundle.
 
-    status is ``stored`` when no landed file ``<id>.pdf`` exists (the
-    member's bytes are written at the key, never over an existing
-    object) and ``kept_existing`` otherwise.
+    status is ``stored`` when the member's bytes were written at the key, and
+    ``kept_existing`` when a landed file ``<id>.pdf`` or an object at the
+    key exists, which is never replaced.  Reports without a stored document
+    are in the table ``not_stored`` of ``work_dir`` instead, with a reason:
+    the member is ``too_large`` or ``damaged``, or its write was refused
+    (``not_stored``).  A readable member is preferred over others.
     """
     members = (
         archive_expand(bundles)
-        .filter(F.col("name").rlike(r"^(0|[1-9][0-9]*)\.pdf\z") & F.col("content").isNotNull())
+        .filter(F.col("name").rlike(r"^(0|[1-9][0-9]*)\.pdf\z"))
         .withColumn("version_id", F.regexp_extract("name", r"^([0-9]+)\.pdf$", 1).try_cast("bigint"))
         .filter(F.col("version_id").isNotNull())
     )
-    one_member = members.groupBy("version_id").agg(
-        F.min(F.struct("bundle_path", "member_path")).alias("_m")
-    ).select("version_id", F.col("_m.bundle_path").alias("bundle_path"), F.col("_m.member_path").alias("member_path"))
+    unreadable = F.when(F.col("content").isNull(), F.when(F.col("length") > MAX_MEMBER_BYTES, "too_large").otherwise("damaged"))
+    one_member = members.withColumn("reason", unreadable).groupBy("version_id").agg(
+        F.min(F.struct(F.col("reason").isNotNull().alias("_last"), "bundle_path", "member_path", "reason")).alias("_m")
+    ).select("version_id", "_m.bundle_path", "_m.member_path", "_m.reason")
     reports = (
         catalog.filter(F.col("version_id").isNotNull() & F.col("country").isNotNull())
         .groupBy("country", "version_id")
@@ -51,12 +55,22 @@ def archive_ingest(
         reports.join(one_member, "version_id")
         .join(landed, "version_id", "left")
         .withColumn("object_key", object_key("country", "company_id", "version_id"))
-        .withColumn("status", F.when(F.col("_landed"), "kept_existing").otherwise("stored"))
     )
-    matched = _materialize(matched.drop("_landed"), f"{work_dir}/matched")
-    to_store = matched.filter(F.col("status") == "stored").join(
-        members.select("version_id", "bundle_path", "member_path", "content"),
+    matched = _materialize(matched, f"{work_dir}/matched")
+    to_store = matched.filter(F.col("_landed").isNull() & F.col("reason").isNull()).join(
+        members.filter(F.col("content").isNotNull()).select("version_id", "bundle_path", "member_path", "content"),
         ["version_id", "bundle_path", "member_path"],
     )
-    _materialize(store.put(to_store.select("object_key", "content"), if_absent=True), f"{work_dir}/puts")
-    return matched.select("country", "version_id", "company_id", "object_key", "status")
+    puts = _materialize(store.put(to_store.select("object_key", "content"), if_absent=True), f"{work_dir}/puts")
+    # A bundle can hold a path twice: the second copy is kept out by the first.
+    written = puts.groupBy("object_key").agg(
+        F.max(F.col("status") == "written").alias("_written"), F.max(F.col("status") == "kept").alias("_kept")
+    )
+    outcome = matched.join(written, "object_key", "left").withColumn(
+        "status", F.when(F.col("_written"), "stored").when(F.col("_landed") | F.col("_kept"), "kept_existing")
+    )
+    report = ["country", "version_id", "company_id", "object_key"]
+    outcome.filter(F.col("status").isNull()).select(
+        *report, "bundle_path", "member_path", F.coalesce("reason", F.lit("not_stored")).alias("reason")
+    ).write.parquet(f"{work_dir}/not_stored")
+    return outcome.filter(F.col("status").isNotNull()).select(*report, "status")

@@ -6,6 +6,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from dossier.operators.payloads import file_choice
+from dossier.plans.archive import archive_ingest
 from dossier.plans.load import store_and_upsert
 from dossier.sources.archives import archive_expand
 from dossier.sources.csv import csv_overwrite, csv_scan
@@ -56,3 +57,26 @@ def test_damaged_member_does_not_hide_the_others(spark):
     df = spark.createDataFrame([("b.zip", damaged)], "path string, content binary")
     found = {r.name: r.content and bytes(r.content) for r in archive_expand(df).collect()}
     assert found == {"1.pdf": None, "2.pdf": b"second document"}
+
+
+def test_bundled_reports_without_a_stored_document_have_a_reason(spark, scratch):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        for number in range(1, 6):
+            archive.writestr(f"{number}.pdf", f"document {number}")
+    # Deliberately corrupted: one byte of two members is changed.
+    damaged = bytearray(buffer.getvalue().replace(b"document 1", b"dOcument 1").replace(b"document 2", b"dOcument 2"))
+    good = io.BytesIO()
+    with zipfile.ZipFile(good, "w") as archive:
+        archive.writestr("2.pdf", "document 2")
+    bundles = spark.createDataFrame([("a.zip", damaged), ("b.zip", bytearray(good.getvalue()))], "path string, content binary")
+    # A country that would lead out of the store's folder.
+    rows = [("Japan", i, 7) for i in (1, 2, 3, 4)] + [("..", 5, 7)]
+    catalog = spark.createDataFrame(rows, "country string, version_id long, company_id long")
+    payloads = spark.createDataFrame([("file:/in/3.pdf",)], "path string")
+    store = ObjectStore(f"{scratch}/store")
+    found = archive_ingest(spark, bundles, catalog, payloads, store, f"{scratch}/work")
+    assert {r.version_id: r.status for r in found.collect()} == {2: "stored", 3: "kept_existing", 4: "stored"}
+    assert {bytes(r.content) for r in store.read(spark).collect()} == {b"document 2", b"document 4"}
+    lost = spark.read.parquet(f"{scratch}/work/not_stored").collect()
+    assert {r.version_id: r.reason for r in lost} == {1: "damaged", 5: "not_stored"}
