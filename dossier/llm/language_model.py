@@ -19,6 +19,7 @@ SLOTS = 1 << 21
 PROBES = 4
 BYTES_AT_ONCE = 1 << 21
 DISCOUNT = 0.5
+SHARDS = 256
 
 
 def words(text: str | None) -> list[bytes]:
@@ -97,7 +98,8 @@ class ContextTrie:
             sums = np.add.reduceat(counts.astype(float), first)
             if length:
                 below_grams, below_counts = levels[length - 1]
-                seen = np.maximum(sums, below_counts[find(below_grams, contexts)])
+                at = find(below_grams, contexts)
+                seen = np.where(at >= 0, np.maximum(sums, below_counts[at]), sums)
                 shorter = np.add.reduceat(below_counts[find(below_grams, suffix(kept, length))] - DISCOUNT, first)
                 below = self.levels[-1]
                 total_below = np.exp(below.log_total[find(below.contexts, suffix(contexts, length - 1))]) - shorter
@@ -107,29 +109,6 @@ class ContextTrie:
             self.levels.append(Level(
                 kept, np.log(counts - DISCOUNT), contexts, np.log(escape), np.log(seen), np.log(np.maximum(total_below, 1e-9))
             ))
-        self._remember()
-
-    def _remember(self) -> None:
-        """A hash table of the grams of the longest contexts, which are most of any text."""
-        self.slots = np.full(SLOTS, EMPTY)
-        self.values = np.zeros(SLOTS, np.float32)
-        if self.order < 0:
-            return
-        top = self.levels[-1]
-        keys = top.grams[np.argsort(-top.log_count, kind="stable")]
-        values = self._search(keys).astype(np.float32)
-        for probe in range(PROBES):
-            at = self._slot(keys, probe)
-            _, first = np.unique(at, return_index=True)
-            first = first[self.slots[at[first]] == EMPTY]
-            self.slots[at[first]], self.values[at[first]] = keys[first], values[first]
-            left = np.ones(len(keys), bool)
-            left[first] = False
-            keys, values = keys[left], values[left]
-
-    @staticmethod
-    def _slot(keys: np.ndarray, probe: int) -> np.ndarray:
-        return ((keys * np.uint64(0x9E3779B97F4A7C15 + 2 * probe)) >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int64)
 
     def _search(self, packed: np.ndarray) -> np.ndarray:
         """Natural log probability of the last byte of each gram, down all levels."""
@@ -152,36 +131,70 @@ class ContextTrie:
         return result
 
     def log_probabilities(self, packed: np.ndarray) -> np.ndarray:
-        result = np.empty(len(packed), np.float32)
-        open_ = None
+        distinct, place = np.unique(packed, return_inverse=True)
+        return self._search(distinct)[place]
+
+
+class FrequentGrams:
+    """A hash table of the log probabilities of the most frequent grams, which are most of any text."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        """A few ``keys`` may find no free slot; they are then unknown, like all others."""
+        self.slots = np.full(SLOTS, EMPTY)
+        self.values = np.zeros(SLOTS, np.float32)
         for probe in range(PROBES):
-            keys = packed if open_ is None else packed[open_]
             at = self._slot(keys, probe)
-            hit = self.slots[at] == keys
-            if open_ is None:
-                result[:] = self.values[at]
-                open_ = np.flatnonzero(~hit)
-            else:
-                result[open_[hit]] = self.values[at[hit]]
-                open_ = open_[~hit]
-        rest, place = np.unique(packed[open_], return_inverse=True)
-        result[open_] = self._search(rest)[place]
-        return result
+            _, first = np.unique(at, return_index=True)
+            first = first[self.slots[at[first]] == EMPTY]
+            self.slots[at[first]], self.values[at[first]] = keys[first], values[first]
+            left = np.ones(len(keys), bool)
+            left[first] = False
+            keys, values = keys[left], values[left]
+
+    @staticmethod
+    def _slot(keys: np.ndarray, probe: int) -> np.ndarray:
+        return ((keys * np.uint64(0x9E3779B97F4A7C15 + 2 * probe)) >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int64)
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each text and its end."""
-        scores, part, size = [], [], 0
+    def find(self, packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each gram, 0 for unknown ones, and the positions of those."""
+        at = self._slot(packed, 0)
+        hit = self.slots[at] == packed
+        result = np.where(hit, self.values[at], np.float32(0))
+        open_ = np.flatnonzero(~hit)
+        for probe in range(1, PROBES):
+            at = self._slot(packed[open_], probe)
+            hit = self.slots[at] == packed[open_]
+            result[open_[hit]] = self.values[at[hit]]
+            open_ = open_[~hit]
+        return result, open_
+
+    def score(self, texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Log probability of the known grams of each text; then text, gram and number of the unknown ones."""
+        scores, owners, unknown, times, part, size, before = [np.zeros(0)], [], [], [], [], 0, 0
         for text in [*texts, None]:
-            if text is None or size > BYTES_AT_ONCE:
-                if part:
-                    found = self.log_probabilities(grams(part, max(0, self.order)))
-                    starts = np.cumsum([0, *(len(own) + 1 for own in part[:-1])])
-                    scores.append(np.add.reduceat(found, starts, dtype=np.float64))
-                part, size = [], 0
+            if part and (text is None or size > BYTES_AT_ONCE):
+                packed = grams(part, order)
+                found, open_ = self.find(packed)
+                starts = np.cumsum([0, *(len(own) + 1 for own in part[:-1])])
+                scores.append(np.add.reduceat(found, starts, dtype=np.float64))
+                owner, gram = np.searchsorted(starts, open_, "right") - 1 + before, packed[open_]
+                by_both = np.lexsort((gram, owner))
+                owner, gram = owner[by_both], gram[by_both]
+                new = np.ones(len(gram), bool)
+                new[1:] = (owner[1:] != owner[:-1]) | (gram[1:] != gram[:-1])
+                first = np.flatnonzero(new)
+                owners.append(owner[first])
+                unknown.append(gram[first])
+                times.append(np.diff(np.append(first, len(gram))))
+                before, part, size = before + len(part), [], 0
             if text is not None:
                 part.append(text)
                 size += len(text)
-        return np.concatenate(scores) / math.log(10) if scores else np.zeros(0)
+        none = np.zeros(0, np.int64)
+        return (
+            np.concatenate(scores), np.concatenate([none, *owners]),
+            np.concatenate([none.view(np.uint64), *unknown]), np.concatenate([none, *times]),
+        )
 
 
 def score_texts(
@@ -191,6 +204,7 @@ def score_texts(
     text_col: str = "text",
     order: int = 5,
     least_share: float = 3e-7,
+    most_frequent: int = SLOTS // 2,
 ) -> DataFrame:
     """One row per document: its id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
@@ -201,11 +215,10 @@ def score_texts(
     training.  ``score`` is the log10 probability that the context trie gives
     the same words with single spaces between them, and their end.
 
-    Word counts are exact over all training text.  The trie counts every byte
-    after each context of up to ``order`` bytes and keeps byte strings that
-    make at least ``least_share`` of the training text, so each level has at
-    most 1 / ``least_share`` of them for any corpus; the rest is coded by
-    escapes to shorter contexts.
+    Both models count all training text, and nothing is left out for being
+    rare.  Words that make ``least_share`` of the text, and up to
+    ``most_frequent`` byte strings, are sent to the tasks that read the
+    documents; the others are joined, which changes no result.
 
     Null and empty texts are an end alone.  Without training rows, every byte
     is equally likely.  Repeated rows each count and keep a row; a null
@@ -220,22 +233,33 @@ def score_texts(
     total = word_counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
     tokens, distinct = total.n or 0, total.v
     context = docs.sparkSession.sparkContext
-    trie = context.broadcast(ContextTrie(_levels(counts.filter("word is null"), order, least_share)))
+    byte_counts = counts.filter("word is null").select("gram", "n")
+    table = context.broadcast(_frequent(byte_counts, most_frequent))
     # At most 1 / least_share words are this frequent.
     frequent = word_counts.filter(F.col("n") >= F.lit(least_share * tokens)).toPandas()
     known = context.broadcast({word.encode(): int(n) for word, n in zip(frequent["word"], frequent["n"])})
 
-    schema = "row long, id {}, n_tokens long, n_known long, base double, score double, word string, times long".format(
+    schema = "row long, id {}, n_tokens long, n_known long, base double, score double, word string, gram long, times long".format(
         docs.schema[id_col].dataType.simpleString()
     )
-    found = per_batch(rows.select("row", "id", "text"), lambda batch: _score(batch, trie.value, known.value), schema)
+    found = staged(
+        per_batch(rows.select("row", "id", "text"), lambda batch: _score(batch, table.value, known.value, order), schema),
+        "likelihood",
+    )
     rare = word_counts.filter(F.col("n") < F.lit(least_share * tokens))
     times = F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)
-    summed = found.join(rare, "word", "left").groupBy("row").agg(
-        F.max("id").alias(id_col), F.max("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + times).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        F.sum(F.col("base") + times * F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("known_score"),
-        F.max("score").alias("score"),
+    by_word = found.filter("gram is null").join(rare, "word", "left").select(
+        "row", "id", "n_tokens", (F.col("n_known") + times).alias("n_known"),
+        (F.col("base") + times * F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("base"), "score",
+    )
+    unknown = found.filter("gram is not null").select("row", "gram", "times")
+    by_gram = unknown.join(_log_probabilities(byte_counts, unknown.select("gram").distinct(), order), "gram").select(
+        "row", (F.col("times") * F.col("value")).alias("score")
+    )
+    summed = by_word.unionByName(by_gram, allowMissingColumns=True).groupBy("row").agg(
+        F.max("id").alias(id_col), F.max("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"), F.sum("base").alias("known_score"),
+        (F.sum("score") / math.log(10)).alias("score"),
     )
     each = math.log10(tokens + distinct + 1)
     return summed.select(
@@ -273,25 +297,51 @@ def _count(texts: DataFrame, order: int) -> DataFrame:
     return counted.groupBy("word", "gram").agg(F.sum("n").alias("n"))
 
 
-def _levels(counts: DataFrame, order: int, least_share: float) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each context length, the frequent grams, sorted, and their counts."""
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    levels = []
-    for length in range(order + 1):
-        mask = (1 << (8 * (length + 1))) - 1
-        short = F.col("gram").bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask))
-        sums = counts.groupBy(short.alias("gram")).agg(F.sum("n").alias("n"))
-        kept = sums.filter(F.col("n") >= F.lit(least_share * total)).toPandas()
-        packed = kept["gram"].to_numpy(np.int64).view(np.uint64)
-        by_gram = np.argsort(packed)
-        levels.append((packed[by_gram], kept["n"].to_numpy(np.int64)[by_gram]))
-    return levels
-
-
-def _score(batch: pa.RecordBatch, trie: ContextTrie, known: dict[bytes, int]) -> pa.RecordBatch:
-    """A row for each text, under a word that no text holds, and one for each of its words that is not frequent."""
+def _frequent(counts: DataFrame, most: int) -> FrequentGrams:
+    """The log probabilities of the most frequent grams, ``most`` at most, after their whole context."""
+    size = F.floor(F.log2("n")).cast("int")
+    least, total = 64, 0
+    for row in counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        total += row["count"]
+        if total > most:
+            break
+        least = row.size
+    context = F.shiftrightunsigned("gram", 8).alias("context")
+    sums = counts.groupBy(context).agg(F.sum("n").alias("total"))
+    frequent = counts.filter(size >= least).select("gram", "n", context).join(sums, "context").select(
+        "gram", F.log((F.col("n") - DISCOUNT) / F.col("total")).alias("value")
+    ).toArrow()
+    return FrequentGrams(frequent["gram"].to_numpy().view(np.uint64), frequent["value"].to_numpy())
+
+
+def _log_probabilities(counts: DataFrame, wanted: DataFrame, order: int) -> DataFrame:
+    """(gram, value): the natural log probability of each ``wanted`` gram by the whole context trie.
+
+    Contexts that end in the same two bytes form a part of the trie that needs
+    no other, except for the contexts of up to one byte, which are few.
+    """
+    pairs = counts.groupBy(F.col("gram").bitwiseAND(F.lit(0xFFFF)).alias("gram")).agg(F.sum("n").alias("n")).toPandas()
+    pair_grams, pair_counts = pairs["gram"].to_numpy(np.int64).view(np.uint64), pairs["n"].to_numpy(np.int64)
+    short = [summed(suffix(pair_grams, length + 1), pair_counts) for length in range(min(order, 1) + 1)]
+    shard = F.pmod(F.xxhash64(F.shiftrightunsigned("gram", 8).bitwiseAND(F.lit(0xFFFF))), F.lit(SHARDS)).alias("shard")
+
+    def search(own: pa.Table, wanted: pa.Table) -> pa.Table:
+        packed = wanted["gram"].to_numpy().astype(np.int64).view(np.uint64)
+        values = np.zeros(0)
+        if len(packed):
+            keys, n = own["gram"].to_numpy().astype(np.int64).view(np.uint64), own["n"].to_numpy().astype(np.int64)
+            longer = [summed(suffix(keys, length + 1), n) for length in range(2, order + 1)]
+            values = ContextTrie([*short, *longer]).log_probabilities(packed)
+        return pa.table({"gram": pa.array(packed.view(np.int64)), "value": pa.array(values, pa.float64())})
+
+    parts = counts.select("gram", "n", shard).groupBy("shard")
+    return parts.cogroup(wanted.select("gram", shard).groupBy("shard")).applyInArrow(search, "gram long, value double")
+
+
+def _score(batch: pa.RecordBatch, table: FrequentGrams, known: dict[bytes, int], order: int) -> pa.RecordBatch:
+    """A row for each text, under a word that no text holds, and one for each of its words and grams that is not frequent."""
     own_words = [words(text.as_py()) for text in batch["text"]]
-    scores = trie.score([b" ".join(own) for own in own_words])
+    scores, gram_owner, unknown, gram_times = table.score([b" ".join(own) for own in own_words], order)
     owner, rare, times, n_known, base = [], [], [], [], []
     ends = known.get(b"", 0)
     for number, own in enumerate(own_words):
@@ -307,18 +357,21 @@ def _score(batch: pa.RecordBatch, trie: ContextTrie, known: dict[bytes, int]) ->
                 value += n * math.log10(count + 1)
         n_known.append(seen)
         base.append(value)
-    rows, size, more = batch["row"].to_numpy(), batch.num_rows, len(rare)
+    rows, size, more = batch["row"].to_numpy(), batch.num_rows, len(rare) + len(unknown)
     zeros = np.zeros(more)
+    owners = np.concatenate([np.array(owner, np.int64), gram_owner])
+    names = [f" {row}" for row in rows] + [word.decode() for word in rare]
     columns = [
-        pa.array(np.concatenate([rows, rows[np.array(owner, np.int64)]])),
+        pa.array(np.concatenate([rows, rows[owners]])),
         pa.concat_arrays([batch["id"], pa.nulls(more, batch["id"].type)]),
         pa.concat_arrays([pa.array([len(own) + 1 for own in own_words], pa.int64()), pa.nulls(more, pa.int64())]),
         pa.array(np.concatenate([n_known, zeros]).astype(np.int64)),
         pa.array(np.concatenate([base, zeros])),
         pa.concat_arrays([pa.array(scores), pa.nulls(more, pa.float64())]),
-        pa.array([f" {row}" for row in rows] + [word.decode() for word in rare], pa.string()),
-        pa.array(np.concatenate([np.zeros(size), times]).astype(np.int64)),
+        pa.concat_arrays([pa.array(names, pa.string()), pa.nulls(len(unknown), pa.string())]),
+        pa.concat_arrays([pa.nulls(len(names), pa.int64()), pa.array(unknown.view(np.int64))]),
+        pa.array(np.concatenate([np.zeros(size), times, gram_times]).astype(np.int64)),
     ]
     return pa.RecordBatch.from_arrays(
-        columns, ["row", "id", "n_tokens", "n_known", "base", "score", "word", "times"]
+        columns, ["row", "id", "n_tokens", "n_known", "base", "score", "word", "gram", "times"]
     )

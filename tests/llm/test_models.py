@@ -82,6 +82,23 @@ def test_next_byte_probabilities_add_up_to_one(least):
         assert np.exp(trie.log_probabilities(packed)).sum() == pytest.approx(1, abs=0.01)
 
 
+@pytest.mark.parametrize("most_frequent", [0, 20, 1 << 20])
+def test_rare_byte_strings_count_however_large_the_corpus(spark, most_frequent):
+    rng = random.Random(8)
+    docs = {i: " ".join(rng.choices(WORDS["en"] + WORDS["ru"], k=i % 12)) for i in range(100)} | {100: "zyxwvut", 101: "zyxwvuq"}
+    corpus = [text.encode() for i, text in docs.items() if i % 7]
+    levels = [
+        np.unique(language_model.suffix(language_model.grams(corpus, 5), length + 1), return_counts=True) for length in range(6)
+    ]
+    trie = language_model.ContextTrie(levels)
+    frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    # A large least share must not make the model smaller.
+    found = language_model.score_texts(frame, F.col("doc_id") % 7 != 0, least_share=0.01, most_frequent=most_frequent)
+    for row in found.collect():
+        expected = trie.log_probabilities(language_model.grams([docs[row.doc_id].encode()], 5)).sum() / math.log(10)
+        assert row.score == pytest.approx(expected, rel=1e-5)
+
+
 def test_text_like_the_training_text_is_likelier(spark):
     rng = random.Random(5)
     rows = [(i, " ".join(rng.choices(WORDS["en"], k=10))) for i in range(200)]
