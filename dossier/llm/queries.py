@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dossier.llm import (
-    contamination, language_id, language_model, line_dedup, mixing, secrets, simhash, token_files, topk, toxicity,
+    contamination, hard_negatives, language_id, language_model, line_dedup, merkle, mixing, repetition, secrets, simhash,
+    token_files, topk, toxicity,
 )
 from dossier.llm.common import fold, per_batch
 from dossier.session import new_run_dir
@@ -178,3 +179,31 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of each document's words: how many, the longest one, and digests of all and of the text left."""
+    found = repetition.periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.col2")).alias("start"),
+        F.col("longest.length"), (-F.col("longest.col3")).alias("period"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+    exponent = F.expr("1000 * length div period")
+    return found.select(*found.columns[:5], exponent.alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every vector whose id is divisible by 50, for each of its five nearest positives."""
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def version_fingerprints(texts: DataFrame) -> DataFrame:
+    """Fingerprints of each text and of its edited version, and how near it is to that and to the next document's."""
+    sized = texts.select(
+        "doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
+        F.sha2("edited_text", 256).alias("edited_sha256"), "text", "edited_text", "next_text",
+    )
+    return merkle.compare_versions(sized, "text", {"edited_text": "edited", "next_text": "next"}).drop("next_fingerprint")
