@@ -33,7 +33,7 @@ SCRIPTS = {
 OTHER_SCRIPT = len(SCRIPTS) + 1
 GRAMS = 1 << 17
 OUT_OF_SCRIPT = 50.0
-CELLS_AT_ONCE = 40_000_000
+CELLS_AT_ONCE = 8_000_000
 
 
 @cache
@@ -208,6 +208,7 @@ def label_languages(
     return per_batch(
         docs.select(id_col, text_col), predict,
         f"`{id_col}` {id_type}, lang_pred string, score double, spans array<struct<lang:string,start:long,end:long>>",
+        most_bytes=2 << 20,
     )
 
 

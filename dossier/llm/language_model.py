@@ -17,7 +17,7 @@ END = 0xFF  # no byte of UTF-8 text; closes every text and stands before its fir
 EMPTY = np.uint64(2**64 - 1)
 SLOTS = 1 << 21
 PROBES = 4
-BYTES_AT_ONCE = 1 << 21
+BYTES_AT_ONCE = 1 << 20
 DISCOUNT = 0.5
 SHARDS = 256
 
@@ -36,7 +36,7 @@ def grams(texts: list[bytes], order: int) -> np.ndarray:
     for shift in range(order + 1):
         packed |= joined[order - shift:][:size].astype(np.uint64) << np.uint64(8 * shift)
     real = np.ones(size, bool)
-    ends = np.cumsum([len(text) + 1 + order for text in texts])
+    ends = np.cumsum([len(text) + 1 + order for text in texts], dtype=np.int64)
     for gap in range(order):
         real[ends[ends - order + gap < size] - order + gap] = False
     return packed[real]
@@ -243,7 +243,10 @@ def score_texts(
         docs.schema[id_col].dataType.simpleString()
     )
     found = staged(
-        per_batch(rows.select("row", "id", "text"), lambda batch: _score(batch, table.value, known.value, order), schema),
+        per_batch(
+            rows.select("row", "id", "text"), lambda batch: _score(batch, table.value, known.value, order), schema,
+            most_bytes=2 << 20,
+        ),
         "likelihood",
     )
     rare = word_counts.filter(F.col("n") < F.lit(least_share * tokens))
@@ -293,7 +296,7 @@ def _count(texts: DataFrame, order: int) -> DataFrame:
         ]
         return pa.RecordBatch.from_arrays(columns, ["word", "gram", "n"])
 
-    counted = per_batch(texts, count, "word string, gram long, n long", most_bytes=16 << 20)
+    counted = per_batch(texts, count, "word string, gram long, n long", most_bytes=4 << 20)
     return counted.groupBy("word", "gram").agg(F.sum("n").alias("n"))
 
 
@@ -318,12 +321,20 @@ def _log_probabilities(counts: DataFrame, wanted: DataFrame, order: int) -> Data
     """(gram, value): the natural log probability of each ``wanted`` gram by the whole context trie.
 
     Contexts that end in the same two bytes form a part of the trie that needs
-    no other, except for the contexts of up to one byte, which are few.
+    no other, except for the contexts of up to one byte, which are few.  Pairs
+    that hold more than an equal share are divided by a third byte, and their
+    own counts, at most 256 for each, are sent to all parts.
     """
     pairs = counts.groupBy(F.col("gram").bitwiseAND(F.lit(0xFFFF)).alias("gram")).agg(F.sum("n").alias("n")).toPandas()
     pair_grams, pair_counts = pairs["gram"].to_numpy(np.int64).view(np.uint64), pairs["n"].to_numpy(np.int64)
     short = [summed(suffix(pair_grams, length + 1), pair_counts) for length in range(min(order, 1) + 1)]
-    shard = F.pmod(F.xxhash64(F.shiftrightunsigned("gram", 8).bitwiseAND(F.lit(0xFFFF))), F.lit(SHARDS)).alias("shard")
+    pair, triple = (F.shiftrightunsigned("gram", 8).bitwiseAND(F.lit(mask)) for mask in (0xFFFF, 0xFFFFFF))
+    rows = {row.pair: row["count"] for row in counts.groupBy(pair.alias("pair")).count().collect()}
+    hot = [found for found, n in rows.items() if n > sum(rows.values()) / SHARDS]
+    of_hot = counts.filter(pair.isin(hot)).groupBy(F.col("gram").bitwiseAND(F.lit(0xFFFFFF)).alias("gram"))
+    hot_counts = of_hot.agg(F.sum("n").alias("n")).toPandas()
+    hot_grams, hot_n = hot_counts["gram"].to_numpy(np.int64).view(np.uint64), hot_counts["n"].to_numpy(np.int64)
+    shard = F.pmod(F.xxhash64(F.when(pair.isin(hot), triple).otherwise(pair)), F.lit(SHARDS)).alias("shard")
 
     def search(own: pa.Table, wanted: pa.Table) -> pa.Table:
         packed = wanted["gram"].to_numpy().astype(np.int64).view(np.uint64)
@@ -331,6 +342,11 @@ def _log_probabilities(counts: DataFrame, wanted: DataFrame, order: int) -> Data
         if len(packed):
             keys, n = own["gram"].to_numpy().astype(np.int64).view(np.uint64), own["n"].to_numpy().astype(np.int64)
             longer = [summed(suffix(keys, length + 1), n) for length in range(2, order + 1)]
+            if longer:
+                whole = ~np.isin(keys >> np.uint64(8) & np.uint64(0xFFFF), np.array(hot, np.uint64))
+                longer[0] = summed(
+                    np.concatenate([suffix(keys[whole], 3), hot_grams]), np.concatenate([n[whole], hot_n])
+                )
             values = ContextTrie([*short, *longer]).log_probabilities(packed)
         return pa.table({"gram": pa.array(packed.view(np.int64)), "value": pa.array(values, pa.float64())})
 

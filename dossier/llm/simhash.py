@@ -86,7 +86,9 @@ def near_links(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
             for i, mask in enumerate(signed)
         ])).alias("entry"),
     )
-    lists = postings.groupBy("entry").agg(F.collect_list("fingerprint").alias("members")).filter(F.size("members") > 1)
+    # The fingerprints are small but their lists take time, so size alone must not merge the partitions.
+    parts = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lists = postings.repartition(parts, "entry").groupBy("entry").agg(F.collect_list("fingerprint").alias("members")).filter(F.size("members") > 1)
 
     def link(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [pair for members in batch.column(0).to_pylist() for pair in spanning_links(members, max_distance)]

@@ -19,8 +19,8 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from dossier.session import ship_package
 
-RECENT_WORDS = 400_000
-SLICE_BYTES = 8 << 20
+RECENT_WORDS = 200_000
+SLICE_BYTES = 2 << 20
 # Lower-case words of ASCII and western letters; "<" may begin a special token.
 PLAIN = re.compile("[!-;=-@\\[-~\u00df-\u00f6\u00f8-\u00ff]+")
 # How the tokenizers divide such a word before they look for tokens.
