@@ -22,7 +22,10 @@ def with_row(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Reject documents without letters and those where no language has half of the letters."""
+    """Reject documents without letters and those where no language has half of the letters.
+
+    So null and empty texts go.  Repeated rows share one decision.
+    """
     model = language_id.train(docs, "text", "lang")
     found = language_id.label_languages(with_row(docs), model, id_col="row")
     return found.filter((F.col("lang_pred") != "und") & (F.col("score") >= 0.5)).select("row.*")
@@ -44,19 +47,31 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a 10-word window of a benchmark item."""
+    """Drop documents that hold a 10-word window of a benchmark item.
+
+    Null and empty texts hold none and stay; repeated rows share one decision.
+    """
     found = contamination.contamination(with_row(docs), queries.table(spark, folder, "benchmark"), id_col="row")
     return found.filter(F.size("items") == 0).select("row.*")
 
 
 def sample_to_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Draw documents so that sources, languages and topics meet their token shares."""
+    """Draw documents so that sources, languages and topics meet their token shares.
+
+    The draw depends on id and text, so exact copies of a row are kept or left
+    out together, but different texts without an id, or with a repeated one,
+    are not.  Null texts follow the rate of their source and language.
+    """
     rate = mixing.sampling_rate(docs, queries.word_count("text"), queries.training_margins())
-    return docs.filter(mixing.drawn("doc_id", rate))
+    return docs.filter(mixing.drawn(F.struct("doc_id", F.md5("text")), rate))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Write the token ids to indexed ORC files; returns the documents read back from them."""
+    """Write the token ids to indexed ORC files; returns the documents read back from them.
+
+    Null and empty texts are an end token alone.  Repeated rows are all
+    written; rows with the same id are ordered by a hash of their text.
+    """
     path = new_run_dir(spark, "tokens")
     token_files.write_token_files(docs, path, queries.tokenizer_file())
     return token_files.read_token_files(spark, path)
