@@ -49,7 +49,7 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
     checkpoint folder.  Links with a null end are ignored; a link from a node
     to itself makes that node a component of its own.
     """
-    ends = links.select(F.col(first).alias("a"), F.col(second).alias("b")).dropna()
+    ends = checkpointed(links.select(F.col(first).alias("a"), F.col(second).alias("b")).dropna())
     loops = ends.filter("a = b").select("a").distinct()
     edges = checkpointed(_downward(ends))
     state = _fingerprint(edges)
