@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dossier.config import BackfillParams, LoadParams
-from dossier.operators import activity, filters, graph, metrics, payloads as pl, reconcile, records, universe
-from dossier.plans import archive, backfill as bf, export, load
+from dossier.operators import activity, coverage, filters, graph, metrics, payloads as pl, reconcile, records, sightings, universe
+from dossier.plans import archive, backfill as bf, catalog, export, load, tracked
 from dossier.schemas import ACCEPTED_COLUMNS, COMPANY_TRACK
 from dossier.session import new_run_dir, ship_package
 from dossier.sources import archives, pages, warehouse
@@ -50,6 +50,8 @@ DAILY_QUOTA = 400
 # The run whose stored reports the notification figures describe, and the countries it requested.
 RUN_START = dt.datetime(2025, 6, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 RUN_END = dt.datetime(2025, 6, 30, 12, 34, 56, 600000, tzinfo=dt.timezone.utc)
+# When that run's daily load had ended and its backfill began.
+BACKFILL_START = dt.datetime(2025, 6, 24, tzinfo=dt.timezone.utc)
 RUN_COUNTRIES = tuple(c for c in COUNTRIES if c != "Philippines")
 LOADED_AT = dt.datetime(2025, 7, 1, 9, 0, 0, tzinfo=dt.timezone.utc)
 BASE_URL = "https://research.example.com"
@@ -301,18 +303,20 @@ def track_cleanup_candidates(spark, folder):
 
 # -- aggregates, windows, top-k ------------------------------------------------------------
 def country_counts(spark, folder):
-    """Reports stored per requested country in the sample run, plus the others."""
-    return metrics.country_counts(spark, _t(spark, folder).reports, RUN_COUNTRIES, RUN_START, RUN_END)
+    """Reports that the sample run's daily load stored per requested country, plus the backfill's."""
+    return metrics.country_counts(spark, _t(spark, folder).reports, RUN_COUNTRIES, RUN_START, RUN_END, BACKFILL_START)
 
 
 def country_share(spark, folder):
     """Each country's share of the reports stored in the sample run."""
-    return metrics.country_share(spark, _t(spark, folder).reports, RUN_COUNTRIES, RUN_START, RUN_END)
+    return metrics.country_share(spark, _t(spark, folder).reports, RUN_COUNTRIES, RUN_START, RUN_END, BACKFILL_START)
 
 
 def run_report(spark, folder):
-    """Per-country counts, shares, total and status for the run notification."""
-    return metrics.run_report(spark, _t(spark, folder).reports, RUN_COUNTRIES, RUN_START, RUN_END)
+    """Per-country counts, shares, total and status for the run notification, written with the elapsed time."""
+    figures = new_run_dir(spark, "run-report")
+    metrics.run_report(spark, _t(spark, folder).reports, RUN_COUNTRIES, RUN_START, RUN_END).write.parquet(figures)
+    return spark.read.parquet(figures).select("country", "n", "total", "share_pct", "status")
 
 
 def run_summary(spark, folder):
@@ -415,10 +419,14 @@ def version_country_conflicts(spark, folder):
 def ingest_rejections(spark, folder):
     """Grid rows a load does not accept, with the first rule failed, written to a quarantine table."""
     t = _t(spark, folder)
-    out = load.ingest_rejections(t.listing, t.company_map, t.company_info, t.reports, t.payloads, LISTING_RUN)
-    quarantine = new_run_dir(spark, "ingest-rejections")
-    out.write.parquet(quarantine)
-    return spark.read.schema(out.schema).parquet(quarantine)
+    run = new_run_dir(spark, "ingest-rejections")
+    result = load.listing_ingest(
+        spark, t.listing, t.company_map, t.company_info, t.payloads, working_copy(spark, t, run),
+        ObjectStore(f"{run}/store"), LISTING_RUN, f"{run}/work", LOADED_AT, requested_only=False,
+    )
+    out = result.rejected.select("page_id", "row_idx", "country", "version_id", "reason")
+    out.write.parquet(f"{run}/quarantine")
+    return spark.read.schema(out.schema).parquet(f"{run}/quarantine")
 
 
 # -- jobs with effects --------------------------------------------------------------------
@@ -501,9 +509,10 @@ def archive_ingest(spark, folder):
 
 
 def tracking_copy(spark: SparkSession, t: Tables, run_dir: str) -> KeyedTable:
-    """The tracking table copied into the run's folder, hash-bucketed by company id."""
+    """The tracking table copied into the run's folder, divided by ranges of company ids."""
     track = KeyedTable(
-        spark, f"{run_dir}/company_track", COMPANY_TRACK, keys=("company_id",), bucket_of="company_id", buckets=8
+        spark, f"{run_dir}/company_track", COMPANY_TRACK, keys=("company_id",), bucket_of="company_id",
+        bucket_mode="range", bucket_width=10_000,
     )
     return track.create(t.company_track)
 
@@ -571,3 +580,63 @@ def landing_gaps(spark, folder):
         rows[0].unionByName(rows[1]), t.reports, t.payloads, t.company_map, t.company_info,
         blocked_contributors=LISTING_RUN.blocked_contributors,
     )
+
+
+def broker_coverage_spells(spark, folder):
+    """Periods in which each broker kept publishing on a company, with pauses of up to 180 days."""
+    return coverage.broker_coverage_spells(_t(spark, folder).report_catalog, 180)
+
+
+def crosswalk_suggestions(spark, folder):
+    """Listed companies that the crosswalk lacks, with the one company their name fits."""
+    t = _t(spark, folder)
+    return graph.crosswalk_suggestions(t.listing, t.company_map, t.company_info)
+
+
+def capture_gaps(spark, folder):
+    """Result pages that a search run should hold but has no usable capture of."""
+    return pages.capture_gaps(_t(spark, folder).result_pages)
+
+
+def tracked_company_load(spark, folder):
+    """Every listed report of the tracked companies, loaded on working copies of target and tracking table."""
+    t = _t(spark, folder)
+    run = new_run_dir(spark, "tracked-company-load")
+    return tracked.tracked_company_load(
+        t.listing, t.company_map, t.company_info, t.payloads, tracking_copy(spark, t, run), working_copy(spark, t, run),
+        ObjectStore(f"{run}/store"), LISTING_RUN.as_of, f"{run}/work", LOADED_AT, LISTING_RUN.blocked_contributors,
+    )
+
+
+def catalog_refresh(spark, folder):
+    """A working copy of the catalog after folding in all captured search results."""
+    t = _t(spark, folder)
+    run = new_run_dir(spark, "catalog-refresh")
+    table = catalog.catalog_table(spark, f"{run}/catalog").create(t.report_catalog)
+    params = LoadParams(as_of=PAGES_RUN.as_of)
+    return catalog.catalog_refresh(spark, t.listing, t.result_pages, table, params, f"{run}/work").select(
+        "country", "version_id", "contributor", "analyst", "date_published", "company_id", "headline", "report_type",
+        "pages", "doc_href",
+    )
+
+
+def backfill_allocation(spark, folder):
+    """The backfill's slots, dealt to the countries in turn."""
+    return reconcile.backfill_allocation(_missing(_t(spark, folder)), BACKFILL_RULES.n)
+
+
+def new_when_captured(spark, folder):
+    """Whether each captured row's report was already loaded at that moment, and in which copy."""
+    t = _t(spark, folder)
+    return sightings.new_when_captured(t.listing, t.reports)
+
+
+def report_cube(spark, folder):
+    """Loaded reports by country, broker and month with every subtotal."""
+    return coverage.report_cube(_t(spark, folder).reports)
+
+
+def broker_shortlist(spark, folder):
+    """The few brokers that together cover 90 percent of all covered companies."""
+    t = _t(spark, folder)
+    return coverage.broker_shortlist(t.report_catalog, t.company_map, t.company_info, 90)

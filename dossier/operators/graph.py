@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dossier.functions.text import collapse_ws, is_blank, strip_ws
+from dossier.functions.urls import query_param_id
 from dossier.session import checkpointed
 
 
@@ -38,6 +40,38 @@ def crosswalk_audit(company_map: DataFrame, company_info: DataFrame) -> DataFram
     )
 
 
+def crosswalk_suggestions(listing: DataFrame, company_map: DataFrame, company_info: DataFrame) -> DataFrame:
+    """For each listed company id that the crosswalk lacks: its name, its reports and the company it may be.
+
+    Companies without a crosswalk entry are matched by name, ignoring case and
+    white space.  Only a single match is proposed; ``matches`` shows when a
+    name fits several companies.
+    """
+    named = listing.filter(~is_blank("company_text")).select(
+        query_param_id("company_href", "companyId").alias("company_id"), strip_ws("company_text").alias("name"),
+        "country", query_param_id("doc_href", "versionId").alias("version_id"),
+    ).filter(F.col("company_id") != -1)
+    known = company_map.select("company_id").dropna().distinct()
+    # One small row for each id keeps much-listed companies out of the join with the crosswalk.
+    unmapped = named.select("company_id").distinct().join(known, "company_id", "left_anti")
+    open_rows = named.join(unmapped, "company_id", "left_semi").distinct()
+    found = open_rows.groupBy("company_id").agg(
+        F.min("name").alias("listed_name"),
+        F.count_distinct(F.when(F.col("version_id").isNotNull(), F.struct("country", "version_id"))).alias("reports"),
+    )
+    free = company_info.join(company_map.select("company_key").dropna().distinct(), "company_key", "left_anti").select(
+        "company_key", F.lower(collapse_ws("company_name")).alias("_name")
+    )
+    names = open_rows.select("company_id", F.lower(collapse_ws("name")).alias("_name")).distinct()
+    matched = names.join(free, "_name").groupBy("company_id").agg(
+        F.count_distinct("company_key").alias("matches"), F.min("company_key").alias("company_key")
+    )
+    return found.join(matched, "company_id", "left").select(
+        "company_id", "listed_name", "reports", F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches"),
+        F.when(F.col("matches") == 1, F.col("company_key")).alias("company_key"),
+    )
+
+
 def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
     """(node, component) for every node of an undirected graph given by its links.
 

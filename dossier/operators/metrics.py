@@ -11,18 +11,23 @@ MISSING_BUCKET = "missing"
 
 
 def stored_in_interval(reports: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Distinct (country, version_id) of rows loaded in [start, end)."""
+    """Each (country, version_id) loaded in [start, end), with its first load time there."""
     return (
         reports.filter((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
-        .select("country", "version_id")
-        .distinct()
+        .groupBy("country", "version_id")
+        .agg(F.min("loaded_at").alias("loaded_at"))
     )
 
 
-def counts_by_country(spark: SparkSession, stored: DataFrame, countries) -> DataFrame:
-    """One row per requested country (zeros included) plus ``missing`` for the others."""
+def counts_by_country(
+    spark: SparkSession, stored: DataFrame, countries, backfill_start: dt.datetime | None = None
+) -> DataFrame:
+    """One row per requested country (zeros included) plus ``missing`` for all other stored reports."""
     countries = list(countries)
-    bucket = F.when(F.col("country").isin(countries), F.col("country")).otherwise(F.lit(MISSING_BUCKET))
+    daily = F.col("country").isin(countries)
+    if backfill_start is not None:
+        daily &= F.col("loaded_at") < F.lit(backfill_start)
+    bucket = F.when(daily, F.col("country")).otherwise(F.lit(MISSING_BUCKET))
     counted = stored.groupBy(bucket.alias("country")).agg(F.count(F.lit(1)).alias("n"))
     wanted = spark.createDataFrame([(c,) for c in countries + [MISSING_BUCKET]], "country string")
     return wanted.join(counted, "country", "left").select(
@@ -30,9 +35,14 @@ def counts_by_country(spark: SparkSession, stored: DataFrame, countries) -> Data
     )
 
 
-def country_counts(spark: SparkSession, reports: DataFrame, countries, start, end) -> DataFrame:
-    """Reports stored per requested country in a run, plus the ``missing`` bucket."""
-    return counts_by_country(spark, stored_in_interval(reports, start, end), countries)
+def country_counts(spark: SparkSession, reports: DataFrame, countries, start, end, backfill_start=None) -> DataFrame:
+    """Reports that a run's daily load stored per requested country, plus the backfill's as ``missing``.
+
+    The daily load stores only requested countries and ends at
+    ``backfill_start``; whatever was first stored later, or for another
+    country, came from the backfill.
+    """
+    return counts_by_country(spark, stored_in_interval(reports, start, end), countries, backfill_start)
 
 
 def with_share(counts: DataFrame) -> DataFrame:
@@ -47,15 +57,16 @@ def with_share(counts: DataFrame) -> DataFrame:
     ).withColumn("total", F.col("total").cast("bigint"))
 
 
-def country_share(spark, reports, countries, start, end) -> DataFrame:
+def country_share(spark, reports, countries, start, end, backfill_start=None) -> DataFrame:
     """Each country's share of the reports stored in a run."""
-    return with_share(country_counts(spark, reports, countries, start, end)).select("country", "n", "share_pct")
+    return with_share(country_counts(spark, reports, countries, start, end, backfill_start)).select("country", "n", "share_pct")
 
 
 def run_report(spark, reports, countries, start, end) -> DataFrame:
-    """Figures for the run notification: per-country counts, shares, total and status."""
+    """Figures for the run notification: per-country counts, shares, total, status and elapsed time."""
+    elapsed = F.lit((end - start).total_seconds())
     return with_share(country_counts(spark, reports, countries, start, end)).select(
-        "country", "n", "total", "share_pct", F.lit("completed").alias("status")
+        "country", "n", "total", "share_pct", F.lit("completed").alias("status"), *elapsed_columns(elapsed)
     )
 
 

@@ -56,13 +56,16 @@ def status_by_kind():
     return F.when(kind == 1, "ready").when(kind == 2, "needs_conversion").when(kind == 3, "rejected")
 
 
-def file_choice(payloads: DataFrame) -> DataFrame:
+def file_choice(payloads: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Per version id: status and the chosen file.
 
     The best kind wins (PDF, then office, then HTML), then the latest
-    modification time, then the greatest path.  One small row per id.
+    modification time, then the greatest path.  One small row per id.  Only
+    the version ids of ``wanted`` are looked at, if given.
     """
     files = report_files(payloads)
+    if wanted is not None:
+        files = files.join(wanted.select("version_id").dropna().distinct(), "version_id", "left_semi")
     best = F.max(F.struct((-F.col("kind")).alias("rank"), "modificationTime", "path", "length"))
     return (
         files.groupBy("version_id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dossier.config import DEFAULT_PDF_MARKER
@@ -77,6 +77,30 @@ def backfill_batch(missing: DataFrame, n: int) -> DataFrame:
     return missing.orderBy(*backfill_order()).limit(n)
 
 
+def backfill_allocation(missing: DataFrame, n: int) -> DataFrame:
+    """The backfill's ``n`` slots, dealt to the countries in turn, and the report for each.
+
+    Every round gives one slot to each country that has gaps left.  No country
+    can use more than ``n`` slots, so only its first ``n`` gaps are ranked, and
+    the slots are numbered over at most ``n`` rows.
+    """
+    first = F.min(F.struct(
+        (-F.unix_date("date_published")).alias("newest"), F.isnull("company_id").alias("no_company"), "company_id",
+        F.isnull("headline").alias("no_headline"), "headline", "date_published",
+    ))
+    gaps = checkpointed(missing.dropna(subset=REPORT_KEY).groupBy(*REPORT_KEY).agg(first.alias("_gap")).select(
+        *REPORT_KEY, "_gap.company_id", "_gap.date_published", "_gap.headline"
+    ))
+    totals = gaps.groupBy("country").agg(F.count(F.lit(1)).alias("country_gaps"))
+    turn = Window.partitionBy("country").orderBy(*backfill_order())
+    ranked = gaps.withColumn("round", F.row_number().over(turn).cast("bigint")).filter(F.col("round") <= max(n, 0))
+    dealt = ranked.orderBy("round", *backfill_order()).limit(max(n, 0))
+    slot = F.row_number().over(Window.orderBy("round", *backfill_order())).cast("bigint")
+    return dealt.join(totals, "country").select(
+        slot.alias("slot"), "round", "country", "version_id", "company_id", "date_published", "country_gaps"
+    )
+
+
 def stop_candidates(
     typed: DataFrame, company_map: DataFrame, company_info: DataFrame, blocked=(), marker: str = DEFAULT_PDF_MARKER
 ) -> DataFrame:

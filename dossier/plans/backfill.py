@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dossier.config import BackfillParams, LoadParams
 from dossier.functions.keys import object_key
+from dossier.operators.filters import backfill_eligible
 from dossier.operators.metrics import MISSING_BUCKET, elapsed_columns
 from dossier.operators.payloads import file_choice
 from dossier.operators.reconcile import backfill_order, REPORT_KEY, backfill_batch, missing_reports
@@ -48,13 +49,14 @@ def backfill(
     top-k over the gap query).  Candidates without a ready PDF are reported
     with their reason; the rest are stored and upserted.
     """
+    recent = backfill_eligible(catalog, params.start_date, params.excluded_contributors, params.excluded_version_ids)
     missing = missing_reports(
-        catalog, target.read(), company_map, company_info,
+        catalog, target.read_matching(recent.select("version_id")), company_map, company_info,
         params.start_date, params.excluded_contributors, params.excluded_version_ids,
     )
     batch = _materialize(backfill_batch(missing, params.n), f"{work_dir}/batch")
     first = Window.partitionBy(*REPORT_KEY).orderBy(*backfill_order())
-    files = file_choice(payloads).select("version_id", F.col("status").alias("file_status"), "path")
+    files = file_choice(payloads, batch).select("version_id", F.col("status").alias("file_status"), "path")
     candidates = (
         batch.withColumn("_n", F.row_number().over(first))
         .join(files, "version_id", "left")

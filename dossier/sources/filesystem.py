@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pyarrow.fs as pafs
 
 
@@ -19,15 +21,10 @@ def exists(uri: str) -> bool:
     return fs.get_file_info(path).type != pafs.FileType.NotFound
 
 
-# Characters Spark escapes in partition folder names (as %XX): the controls
-# U+0001 to U+001F, '"', '#', '%', "'", '*', '/', ':', '=', '?', '\\', U+007F,
-# '{', '[', ']' and '^'.
-_ESCAPED = set(chr(c) for c in range(1, 32)) | set("\"#%'*/:=?\\\x7f{[]^")
-
-
-def partition_dir(column: str, value) -> str:
-    """Folder name Spark gives a partition value."""
-    if value is None:
-        return f"{column}=__HIVE_DEFAULT_PARTITION__"
-    text = str(value)
-    return column + "=" + "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in text)
+def signature(uri: str) -> str:
+    """A digest of the names, sizes and modification times of the files at or under ``uri``."""
+    fs, path = open_fs(uri)
+    info = fs.get_file_info(path)
+    found = [info] if info.type == pafs.FileType.File else fs.get_file_info(pafs.FileSelector(path, recursive=True))
+    files = sorted((file.path, file.size, file.mtime_ns) for file in found if file.type == pafs.FileType.File)
+    return hashlib.sha256(repr(files).encode()).hexdigest()

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dossier.session import new_run_dir
-from dossier.sources.filesystem import exists, partition_dir
+from dossier.sources.filesystem import exists
 
 BUCKET = "bucket"
 
@@ -76,10 +76,12 @@ class KeyedTable:
             fields.append(T.StructField(BUCKET, T.LongType(), True))
         return T.StructType(fields)
 
+    def _dealt(self, df: DataFrame) -> DataFrame:
+        """Rows of a partition together, but a large partition in several tasks."""
+        return df.hint("rebalance", *[F.col(c) for c in self.partition_cols]) if self.partition_cols else df
+
     def _write(self, df: DataFrame, path: str, mode: str) -> None:
-        if self.partition_cols:
-            df = df.repartition(*self.partition_cols)
-        writer = df.write.mode(mode)
+        writer = self._dealt(df).write.mode(mode)
         if self.partition_cols:
             writer = writer.partitionBy(*self.partition_cols)
         if mode == "overwrite":
@@ -102,15 +104,24 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self._stored_schema()).parquet(self.path).select(*self.schema.fieldNames())
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The table's rows in the partitions that may hold ``keys``, given by some of the key columns."""
+        if not self.exists():
+            return self.read()
+        columns = [c for c in self.partition_cols if c in keys.columns or (c == BUCKET and self.bucket_of in keys.columns)]
+        if not columns:
+            return self.read()
+        wanted = self._with_bucket(keys) if BUCKET in columns else keys
+        touched = self._touched_filter(wanted.select(*columns).dropna().distinct().collect(), tuple(columns))
+        return self._read_stored().filter(F.lit(False) if touched is None else touched).select(*self.schema.fieldNames())
+
     def _read_stored(self) -> DataFrame:
         return self.spark.read.schema(self._stored_schema()).parquet(self.path)
 
     # -- writes ---------------------------------------------------------------------
     def create(self, rows: DataFrame, replace: bool = False) -> "KeyedTable":
         """Write ``rows`` as the table's whole content."""
-        data = self._with_bucket(rows.select(*self.schema.fieldNames()))
-        if self.partition_cols:
-            data = data.repartition(*self.partition_cols)
+        data = self._dealt(self._with_bucket(rows.select(*self.schema.fieldNames())))
         writer = data.write.mode("overwrite" if replace else "errorifexists")
         if self.partition_cols:
             writer = writer.partitionBy(*self.partition_cols)
@@ -180,8 +191,8 @@ class KeyedTable:
     def delete(self, key_values: DataFrame, column: str) -> DataFrame:
         """Remove every row whose ``column`` is in ``key_values[column]``; returns the removed ids.
 
-        Touched partitions are rewritten; a partition left without rows is
-        overwritten with an empty write so that none of its rows remain.
+        Touched partitions are rewritten.  Partitions left without rows can
+        only vanish with the table's old files, so then the whole table is.
         """
         ids = key_values.select(column).dropna().distinct()
         if not self.exists():
@@ -200,9 +211,9 @@ class KeyedTable:
             return ids
         before = {tuple(r) for r in existing.select(*self.partition_cols).distinct().collect()}
         after = {tuple(r) for r in remaining.select(*self.partition_cols).distinct().collect()}
-        self._write(remaining, self.path, "overwrite")
-        empty = self.spark.createDataFrame([], self.schema)
-        for values in sorted(before - after, key=str):
-            sub = "/".join(partition_dir(c, v) for c, v in zip(self.partition_cols, values))
-            empty.write.mode("overwrite").parquet(f"{self.path}/{sub}")
+        if before == after:
+            self._write(remaining, self.path, "overwrite")
+        else:
+            rest = remaining if cond is None else self._stage(current.join(ids, column, "left_anti"), "delete-rest")
+            self.create(rest, replace=True)
         return ids

@@ -8,6 +8,7 @@ columns the parser needs are sent.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dossier.config import DEFAULT_COUNTRY_ALIASES, DEFAULT_GRID_ID
+from dossier.session import checkpointed
 
 # Cell class prefixes of the grid ("<name>-column") and the text column each fills.
 CELL_TEXT_COLUMNS = {
@@ -33,6 +35,8 @@ GRID_FIELDS = (
     "contributor", "analyst", "date_text", "company_text", "company_href",
     "headline", "report_type", "pages_text", "doc_href",
 )
+# A pager link's page number: up to nine digits, which fit an int.
+PAGER_LINK = re.compile(r"Page\$([0-9]{1,9})(?![0-9])")
 # Labels of the search-scope header.
 SCOPE_LABELS = ("Watch Lists:", "Geographies:")
 WATCHLIST_SUFFIX = " Investible"
@@ -49,6 +53,7 @@ PARSED_PAGE = T.StructType(
         T.StructField("scope_value", T.StringType()),
         T.StructField("parse_error", T.StringType()),
         T.StructField("rows", T.ArrayType(ROW_STRUCT)),
+        T.StructField("last_linked_page", T.LongType()),
     ]
 )
 
@@ -94,6 +99,7 @@ class _PageParser(HTMLParser):
         self.open_cells: list[dict] = []
         self.header = None
         self.header_cell = None
+        self.row_links: list[str] = []
 
     @staticmethod
     def _classes(attrs) -> list[str]:
@@ -111,6 +117,7 @@ class _PageParser(HTMLParser):
             if self.grid_level is not None and self.want_rows:
                 self.rows.append({})
                 self.open_rows.append(len(self.rows) - 1)
+                self.row_links = []
         elif tag == "td":
             classes = self._classes(attrs)
             name = None
@@ -132,6 +139,8 @@ class _PageParser(HTMLParser):
                     hc["span"] = []
                     hc["span_depth"] = 1
         elif tag == "a":
+            if self.grid_level is not None:
+                self.row_links.append(dict(attrs).get("href") or "")
             for cell in reversed(self.open_cells):
                 if cell["name"] in CELL_LINK_COLUMNS and cell["row"] is not None:
                     row = self.rows[cell["row"]]
@@ -184,6 +193,11 @@ class _PageParser(HTMLParser):
             if hc["span"] is not None:
                 hc["span"].append(data)
 
+    def last_linked_page(self) -> int | None:
+        """The greatest page number that the grid's last row, its pager, links to."""
+        numbers = [int(n) for link in self.row_links for n in PAGER_LINK.findall(link)]
+        return max(numbers, default=None)
+
     def data_rows(self) -> list[dict]:
         """Rows numbered from 0 in document order, without the first two and the last."""
         out = []
@@ -195,14 +209,16 @@ class _PageParser(HTMLParser):
 
 
 def parse_page(html: str | None, grid_id: str = DEFAULT_GRID_ID, want_rows: bool = True):
-    """(scope_label, scope_value, rows) of one page; the building block of ``parse_pages``."""
+    """(scope_label, scope_value, rows, last_linked_page) of one page; the building block of ``parse_pages``."""
     if html is None:
-        return None, None, []
+        return None, None, [], None
     parser = _PageParser(grid_id, want_rows)
     parser.feed(html)
     parser.close()
     label, value = parser.header if parser.header else (None, None)
-    return label, value, parser.data_rows() if want_rows else []
+    if not want_rows:
+        return label, value, [], None
+    return label, value, parser.data_rows(), parser.last_linked_page()
 
 
 def _arrow_parse(grid_id: str, carried: tuple[str, ...]):
@@ -214,27 +230,29 @@ def _arrow_parse(grid_id: str, carried: tuple[str, ...]):
         for batch in batches:
             html = batch.column(batch.schema.get_field_index("html")).to_pylist()
             status = batch.column(batch.schema.get_field_index("status")).to_pylist()
-            labels, values, errors, rows = [], [], [], []
+            labels, values, errors, rows, linked = [], [], [], [], []
             for h, s in zip(html, status):
                 try:
-                    label, value, found = parse_page(h, grid_id, s == "results")
+                    label, value, found, last = parse_page(h, grid_id, s == "results")
                     err = None
                 except Exception as exc:  # a malformed page is reported, never fatal
-                    label, value, found, err = None, None, [], f"{type(exc).__name__}: {exc}"[:500]
+                    label, value, found, last, err = None, None, [], None, f"{type(exc).__name__}: {exc}"
                 labels.append(label)
                 values.append(value)
                 errors.append(err)
                 rows.append(found)
+                linked.append(last)
             names = [n for n, _ in PASSTHROUGH] + list(carried)
             arrays = [batch.column(batch.schema.get_field_index(n)) for n in names]
             arrays += [
                 pa.array(labels, pa.string()), pa.array(values, pa.string()), pa.array(errors, pa.string()),
-                pa.array(rows, pa.list_(row_type)),
+                pa.array(rows, pa.list_(row_type)), pa.array(linked, pa.int64()),
             ]
             yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema(
                 [pa.field(n, a.type) for n, a in zip(names, arrays)]
                 + [pa.field("scope_label", pa.string()), pa.field("scope_value", pa.string()),
-                   pa.field("parse_error", pa.string()), pa.field("rows", pa.list_(row_type))]
+                   pa.field("parse_error", pa.string()), pa.field("rows", pa.list_(row_type)),
+                   pa.field("last_linked_page", pa.int64())]
             ))
 
     return run
@@ -324,3 +342,28 @@ def page_quarantine(pages: DataFrame, grid_id: str = DEFAULT_GRID_ID, aliases=DE
     return ranked.withColumn("reason", reason).filter(
         F.col("reason").isNotNull() & (F.col("status") != "empty")
     ).select("page_id", "run_id", "country", "page_no", "reason")
+
+
+def capture_gaps(pages: DataFrame, grid_id: str = DEFAULT_GRID_ID, aliases=DEFAULT_COUNTRY_ALIASES) -> DataFrame:
+    """Pages that a search run should hold but has no usable capture of.
+
+    A run's last page is the greatest one captured or linked by the pager of a
+    page with results.  ``reason`` is ``not_captured``, ``scope_mismatch``
+    (another search's results were captured) or ``unreadable``.
+    """
+    run = ["run_id", "country"]
+    has_content = F.col("status").isin("results", "empty")
+    captures = checkpointed(
+        parse_pages(pages, grid_id).groupBy(*run, "page_no").agg(
+            F.count(F.lit(1)).alias("attempts"), F.max("last_linked_page").alias("linked"),
+            F.max(has_content).alias("readable"), F.max(has_content & scope_ok_column(aliases)).alias("usable"),
+        )
+    )
+    last = captures.groupBy(*run).agg(F.greatest(F.max("page_no"), F.max("linked")).cast("int").alias("last")).filter("last >= 1")
+    expected = last.select(*run, F.explode(F.sequence(F.lit(1), "last")).alias("page_no"))
+    reason = (
+        F.when(F.col("attempts").isNull(), "not_captured").when(F.col("readable"), "scope_mismatch").otherwise("unreadable")
+    )
+    return expected.join(captures, [*run, "page_no"], "left").filter(~F.coalesce("usable", F.lit(False))).select(
+        *run, "page_no", reason.alias("reason"), F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts")
+    )

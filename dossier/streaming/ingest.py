@@ -75,9 +75,10 @@ class IncrementalIngest:
     def select_rows(self, pages: DataFrame, work_dir: str) -> DataFrame:
         """The batch's accepted rows against the target as it stands."""
         rows, _ = split_pages(self.spark, pages, self.params, work_dir)
+        typed = typed_rows(rows, self.params.as_of)
         return evaluate(
-            typed_rows(rows, self.params.as_of), self.company_map, self.company_info,
-            self.target.read(), self.payloads, self.params, keep_rejected=False, watchlist=self.watchlist,
+            typed, self.company_map, self.company_info,
+            self.target.read_matching(typed.select("country", "version_id")), self.payloads, self.params, keep_rejected=False, watchlist=self.watchlist,
         )
 
     def freeze(self, pages: DataFrame, epoch: int) -> DataFrame:
