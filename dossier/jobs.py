@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dossier.config import BackfillParams, LoadParams
 from dossier.operators import activity, coverage, filters, graph, metrics, payloads as pl, reconcile, records, sightings, universe
-from dossier.plans import archive, backfill as bf, catalog, export, load, tracked
+from dossier.plans import archive, backfill as bf, catalog, export, initial, load, tracked
 from dossier.schemas import ACCEPTED_COLUMNS, COMPANY_TRACK
 from dossier.session import new_run_dir, ship_package
 from dossier.sources import archives, pages, warehouse
@@ -332,11 +332,14 @@ def backfill_quota(spark, folder):
 def until_first_seen(spark, folder):
     """Per capture run, the candidates listed before the first report already held."""
     t = _t(spark, folder)
+    return reconcile.until_first_seen(_stop_candidates(t), t.reports)
+
+
+def _stop_candidates(t: Tables) -> DataFrame:
     typed = records.typed_rows(t.listing.dropDuplicates(["page_id", "row_idx"]), LISTING_RUN.as_of)
-    candidates = reconcile.stop_candidates(
+    return reconcile.stop_candidates(
         typed, t.company_map, t.company_info, LISTING_RUN.blocked_contributors, LISTING_RUN.pdf_marker
     )
-    return reconcile.until_first_seen(candidates, t.reports)
 
 
 def backfill_batch(spark, folder):
@@ -568,16 +571,21 @@ def report_revisions(spark, folder):
     return reconcile.report_revisions(t.report_catalog, t.reports)
 
 
-def landing_gaps(spark, folder):
-    """Accepted reports, from grid rows and result pages, whose document has not landed."""
-    t = _t(spark, folder)
-    captured = pages.grid_rows(pages.parse_pages(t.result_pages).filter(pages.scope_ok_column()))
+def captured_rows(t: Tables) -> DataFrame:
+    """Typed grid rows of both kinds of capture, numbered by ``source``."""
+    from_pages = pages.grid_rows(pages.parse_pages(t.result_pages).filter(pages.scope_ok_column()))
     rows = [
         records.typed_rows(found, PAGES_RUN.as_of).withColumn("source", F.lit(number))
-        for number, found in enumerate([t.listing, captured])
+        for number, found in enumerate([t.listing, from_pages])
     ]
+    return rows[0].unionByName(rows[1])
+
+
+def landing_gaps(spark, folder):
+    """Accepted reports, from grid rows and result pages, whose document has not landed."""
+    t = _t(spark, folder)
     return reconcile.landing_gaps(
-        rows[0].unionByName(rows[1]), t.reports, t.payloads, t.company_map, t.company_info,
+        captured_rows(t), t.reports, t.payloads, t.company_map, t.company_info,
         blocked_contributors=LISTING_RUN.blocked_contributors,
     )
 
@@ -640,3 +648,24 @@ def broker_shortlist(spark, folder):
     """The few brokers that together cover 90 percent of all covered companies."""
     t = _t(spark, folder)
     return coverage.broker_shortlist(t.report_catalog, t.company_map, t.company_info, 90)
+
+
+def stop_rule_losses(spark, folder):
+    """Reports that no past run would have loaded, had each stopped at the first one already loaded."""
+    t = _t(spark, folder)
+    runs = t.listing.groupBy("country", "run_id").agg(F.min("captured_at").alias("started"))
+    return reconcile.stop_rule_losses(_stop_candidates(t), runs, t.report_catalog)
+
+
+def initial_load(spark, folder):
+    """An empty target filled from all captures, the catalog, landed files and bundles."""
+    t = _t(spark, folder)
+    run = new_run_dir(spark, "initial-load")
+    return initial.initial_load(
+        spark, captured_rows(t), t.report_catalog, t.company_map, t.company_info, t.payloads, t.bundles,
+        load.report_target(spark, f"{run}/reports"), ObjectStore(f"{run}/store"), BACKFILL_RULES, f"{run}/work",
+        LOADED_AT, LISTING_RUN.blocked_contributors,
+    ).select(
+        "country", "version_id", "contributor", "analyst", "date_published", "company_id", "headline", "report_type",
+        "pages", "object_key", "document",
+    )

@@ -16,6 +16,7 @@ from dossier.schemas import CATALOG_COLUMNS
 from dossier.session import checkpointed
 
 REPORT_KEY = ["country", "version_id"]
+SIGHTING = ["captured_at", "page_no", "row_idx", "page_id", "source"]
 RECORD_FIELDS = ["contributor", "analyst", "date_published", "company_id", "headline", "report_type", "pages"]
 
 
@@ -146,6 +147,53 @@ def until_first_seen(candidates: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def stop_rule_losses(candidates: DataFrame, runs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Reports that no run loads when each stops at the first one already loaded.
+
+    ``candidates`` are typed rows able to stop a run, and ``runs`` has the
+    first capture of each (country, run_id), by which a country's runs follow
+    one another.  What a run loads depends on the runs before it.  Instead of
+    replaying them one by one, all stops are guessed and corrected together:
+    each step settles at least the next run of every country, usually far
+    more, and the stops are right once a step changes none.
+    """
+    run = ["country", "run_id"]
+    place = F.struct("page_no", "row_idx", "page_id").alias("place")
+    rows = checkpointed(
+        candidates.join(runs, run).select(
+            *run, "version_id", place, F.struct("started", "run_id").alias("turn"),
+            "captured_at", "company_id", "contributor", "headline",
+        ).distinct()
+    )
+    first_in_run = rows.groupBy(*run, "version_id", "turn").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("n"))
+    repeats = rows.join(first_in_run.filter("n > 1").select(*run, "version_id", F.col("place").alias("_first")), [*run, "version_id"])
+    # A second row of a report stops its run at the latest.
+    fixed = repeats.filter("place > _first").groupBy(*run).agg(F.min("place").alias("stop"))
+    firsts = checkpointed(
+        first_in_run.join(fixed, run, "left").filter("stop IS NULL OR place < stop").select(*run, "version_id", "turn", "place")
+    )
+    stops, before = None, None
+    while True:
+        loaded = firsts if stops is None else firsts.join(stops, run, "left").filter("stop IS NULL OR place < stop")
+        known = loaded.groupBy("country", "version_id").agg(F.min("turn").alias("loaded_in"))
+        stops = checkpointed(
+            firsts.join(known, ["country", "version_id"]).filter("loaded_in < turn").groupBy(*run).agg(F.min("place").alias("stop"))
+        )
+        now = stops.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*run, "stop").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    listed = rows.groupBy(*REPORT_KEY).agg(
+        F.min(F.struct("captured_at", "place", "company_id", "contributor", "headline")).alias("_first"),
+        F.count_distinct("run_id").alias("runs"),
+    )
+    in_catalog = catalog.select(*REPORT_KEY).dropna().distinct().withColumn("in_catalog", F.lit(True))
+    return listed.join(known, REPORT_KEY, "left_anti").join(in_catalog, REPORT_KEY, "left").select(
+        *REPORT_KEY, "_first.company_id", "_first.contributor", "_first.headline",
+        F.col("_first.captured_at").alias("first_listed"), "runs", F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"),
+    )
+
+
 def catalog_reconcile(catalog: DataFrame, reports: DataFrame) -> DataFrame:
     """Every (country, version_id) of either table, which side holds it, and whether fields agree.
 
@@ -252,29 +300,44 @@ def landing_gaps(
     pdf_marker: str = DEFAULT_PDF_MARKER,
     lookback_days: int = 2,
 ) -> DataFrame:
-    """Reports that a daily load would accept but whose document has not landed, one row per key.
+    """Reports that a daily load would accept but whose document has not landed, one row per key."""
+    first = first_accepted(
+        new_reports(rows, reports), company_map, company_info, blocked_contributors, pdf_marker, lookback_days
+    )
+    landed = report_files(payloads).select("version_id").distinct()
+    return first.join(landed, "version_id", "left_anti").select(
+        "country", "capture_day", "version_id", "company_id", "contributor", "headline", "doc_href"
+    )
+
+
+def first_accepted(
+    rows: DataFrame,
+    company_map: DataFrame,
+    company_info: DataFrame,
+    blocked_contributors=(),
+    pdf_marker: str = DEFAULT_PDF_MARKER,
+    lookback_days: int = 2,
+) -> DataFrame:
+    """The earliest row of each report that a load on the day of its capture would accept.
 
     ``rows`` are typed grid rows with a ``source`` number, which decides
-    between rows alike in time and place.  Each row is judged as of the UTC day
-    of its capture; the values come from the key's earliest accepted row.
+    between rows alike in time and place.  ``capture_day`` is the UTC day of
+    the capture, and the publication date of rows whose own could not be read.
     """
     day = utc_date("captured_at")
     dated = rows.withColumn("capture_day", day).withColumn(
         "date_published", F.when(F.col("date_defaulted"), day).otherwise(F.col("date_published"))
     )
     wanted = dated.filter(
-        F.col("date_published").between(F.date_sub("capture_day", lookback_days), F.col("capture_day"))
+        F.col("version_id").isNotNull()
+        & F.col("date_published").between(F.date_sub("capture_day", lookback_days), F.col("capture_day"))
         & not_blocked("contributor", blocked_contributors)
         & F.col("doc_href").contains(pdf_marker)
         & (F.col("pages") >= 1)
     )
-    accepted = with_coverage(new_reports(wanted, reports), company_map, company_info).filter(passes_gate())
-    values = ["capture_day", "company_id", "contributor", "headline", "doc_href"]
+    accepted = with_coverage(wanted, company_map, company_info).filter(passes_gate())
+    values = [name for name in rows.columns if name not in (*REPORT_KEY, *SIGHTING)] + ["capture_day"]
     first = accepted.groupBy(*REPORT_KEY).agg(
-        F.min(F.struct("captured_at", "page_no", "row_idx", "page_id", "source", *values)).alias("_first")
-    )
-    landed = report_files(payloads).select("version_id").distinct()
-    return first.join(landed, "version_id", "left_anti").select(
-        "country", "_first.capture_day", "version_id",
-        *[f"_first.{name}" for name in values[1:]],
+        F.min(F.struct(*SIGHTING, *values)).alias("_first")
     )
+    return first.select(*REPORT_KEY, "_first.*")

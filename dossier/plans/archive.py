@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dossier.functions.keys import base_name, object_key
 from dossier.plans.load import _materialize
-from dossier.sources.archives import MAX_MEMBER_BYTES, archive_expand
+from dossier.sources.archives import MAX_MEMBER_BYTES, archive_expand, unreadable_bundles
 from dossier.sources.store import ObjectStore
 
 
@@ -18,6 +18,7 @@ def archive_ingest(
     payloads: DataFrame,
     store: ObjectStore,
     work_dir: str,
+    max_member_bytes: int = MAX_MEMBER_BYTES,
 ) -> DataFrame:
     """One row per (country, version_id) of a catalog report found as ``<id>.pdf`` in a bundle.
 
@@ -26,15 +27,17 @@ def archive_ingest(
     key exists, which is never replaced.  Reports without a stored document
     are in the table ``not_stored`` of ``work_dir`` instead, with a reason:
     the member is ``too_large`` or ``damaged``, or its write was refused
-    (``not_stored``).  A readable member is preferred over others.
+    (``not_stored``).  A readable member is preferred over others.  Bundles
+    that cannot be opened are in the table ``unreadable`` of ``work_dir``.
     """
+    unreadable_bundles(bundles).write.parquet(f"{work_dir}/unreadable")
     members = (
-        archive_expand(bundles)
+        archive_expand(bundles, max_member_bytes)
         .filter(F.col("name").rlike(r"^(0|[1-9][0-9]*)\.pdf\z"))
         .withColumn("version_id", F.regexp_extract("name", r"^([0-9]+)\.pdf$", 1).try_cast("bigint"))
         .filter(F.col("version_id").isNotNull())
     )
-    unreadable = F.when(F.col("content").isNull(), F.when(F.col("length") > MAX_MEMBER_BYTES, "too_large").otherwise("damaged"))
+    unreadable = F.when(F.col("content").isNull(), F.when(F.col("length") > max_member_bytes, "too_large").otherwise("damaged"))
     one_member = members.withColumn("reason", unreadable).groupBy("version_id").agg(
         F.min(F.struct(F.col("reason").isNotNull().alias("_last"), "bundle_path", "member_path", "reason")).alias("_m")
     ).select("version_id", "_m.bundle_path", "_m.member_path", "_m.reason")

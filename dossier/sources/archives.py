@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 
 # Largest member inflated into memory.
 MAX_MEMBER_BYTES = 256 * 1024 * 1024
+# Members are returned in batches of about this size, so a bundle may hold any number of them.
+BATCH_BYTES = 64 * 1024 * 1024
 
 MEMBERS = T.StructType([
     T.StructField("bundle_path", T.StringType()),
@@ -47,39 +49,69 @@ def _read_capped(archive: zipfile.ZipFile, info: zipfile.ZipInfo, cap: int) -> b
     return None if len(data) > cap else data
 
 
-def _expand(cap: int):
+def _open(blob: bytes | None) -> zipfile.ZipFile | None:
+    try:
+        return None if blob is None else zipfile.ZipFile(io.BytesIO(blob))
+    except zipfile.BadZipFile:
+        return None
+
+
+def _bundles(batches):
+    for batch in batches:
+        for path, blob in zip(batch["path"], batch["content"]):
+            yield path.as_py(), blob.as_py()
+
+
+def _expand(cap: int, batch_bytes: int):
+    def members(batches):
+        for path, blob in _bundles(batches):
+            if (archive := _open(blob)) is None:
+                continue
+            with archive:
+                for info in archive.infolist():
+                    if info.is_dir() or not usable_member(info.filename):
+                        continue
+                    data = _read_capped(archive, info, cap) if info.file_size <= cap else None
+                    length = len(data) if data is not None else info.file_size
+                    yield path, info.filename, info.filename.rsplit("/", 1)[-1], length, data
+
+    def batch_of(rows):
+        kinds = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.binary()]
+        columns = zip(*rows) if rows else [[]] * len(kinds)
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=MEMBERS.fieldNames())
+
     def run(batches):
-        for batch in batches:
-            paths = batch.column(batch.schema.get_field_index("path")).to_pylist()
-            blobs = batch.column(batch.schema.get_field_index("content")).to_pylist()
-            out = {f: [] for f in MEMBERS.fieldNames()}
-            for path, blob in zip(paths, blobs):
-                if blob is None:
-                    continue
-                try:
-                    archive = zipfile.ZipFile(io.BytesIO(blob))
-                except zipfile.BadZipFile:
-                    continue
-                with archive:
-                    for info in archive.infolist():
-                        if info.is_dir() or not usable_member(info.filename):
-                            continue
-                        data = _read_capped(archive, info, cap) if info.file_size <= cap else None
-                        out["bundle_path"].append(path)
-                        out["member_path"].append(info.filename)
-                        out["name"].append(info.filename.rsplit("/", 1)[-1])
-                        out["length"].append(len(data) if data is not None else info.file_size)
-                        out["content"].append(data)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out["bundle_path"], pa.string()), pa.array(out["member_path"], pa.string()),
-                 pa.array(out["name"], pa.string()), pa.array(out["length"], pa.int64()),
-                 pa.array(out["content"], pa.binary())],
-                names=MEMBERS.fieldNames(),
-            )
+        rows, size = [], 0
+        for row in members(batches):
+            rows.append(row)
+            size += len(row[-1] or b"")
+            if size >= batch_bytes:
+                yield batch_of(rows)
+                rows, size = [], 0
+        yield batch_of(rows)
 
     return run
 
 
-def archive_expand(bundles: DataFrame, max_member_bytes: int = MAX_MEMBER_BYTES) -> DataFrame:
-    """One row per file member of each bundle: bundle path, member path, base name, size, bytes."""
-    return bundles.select("path", "content").mapInArrow(_expand(max_member_bytes), MEMBERS)
+def archive_expand(
+    bundles: DataFrame, max_member_bytes: int = MAX_MEMBER_BYTES, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """One row per file member of each bundle: bundle path, member path, base name, size, bytes.
+
+    Bundles that cannot be opened have no rows here; see ``unreadable_bundles``.
+    """
+    return bundles.select("path", "content").mapInArrow(_expand(max_member_bytes, batch_bytes), MEMBERS)
+
+
+def unreadable_bundles(bundles: DataFrame) -> DataFrame:
+    """(bundle_path, reason) of each bundle that cannot be opened: ``no_content`` or ``not_a_zip_file``."""
+
+    def run(batches):
+        found = [
+            (path, "no_content" if blob is None else "not_a_zip_file")
+            for path, blob in _bundles(batches) if _open(blob) is None
+        ]
+        columns = zip(*found) if found else [[], []]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], names=["bundle_path", "reason"])
+
+    return bundles.select("path", "content").mapInArrow(run, "bundle_path string, reason string")

@@ -3,6 +3,7 @@
 import datetime as dt
 import hashlib
 import io
+import re
 import zipfile
 
 from pyspark.sql import functions as F
@@ -56,6 +57,8 @@ def test_delete_removes_emptied_partitions(spark, scratch):
     everything = spark.createDataFrame([(i,) for i in range(40)], "company_id bigint")
     table.delete(everything, "company_id")
     assert table.read().filter(F.col("company_id").isNotNull()).count() == 0
+    partitions = {part for path in _files(table.path) for part in path.split("/") if part.startswith("bucket=")}
+    assert len(partitions) == 1, "only the partition of the row without an id is left"
 
 
 def test_utf16_csv_round_trip(spark, scratch):
@@ -170,3 +173,44 @@ def test_upsert_leaves_untouched_partitions_alone(spark, scratch):
     assert after == china
     got = sorted((r.country, r.version_id, r.headline) for r in target.read().collect())
     assert got == [("China", 3, "h"), ("India", 1, "h"), ("India", 2, "changed"), ("India", 9, "h")]
+
+
+def test_reads_for_a_batch_touch_only_its_partitions(spark, scratch):
+    target = report_target(spark, f"{scratch}/reports", id_range=10).create(
+        spark.createDataFrame([report(1), report(15), report(16, "China"), report(31)], REPORTS)
+    )
+    batch = spark.createDataFrame([("India", 12), ("India", None)], "country string, version_id long")
+    assert [r.version_id for r in target.read_matching(batch).collect()] == [15]
+    plan = target.read_matching(batch)._jdf.queryExecution().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*country#\d+ = India[^]]*bucket#\d+L = 1", plan)
+    assert sorted(r.version_id for r in target.read_matching(batch.select("version_id")).collect()) == [15, 16]
+    assert target.read_matching(batch.limit(0)).count() == 0
+
+
+def test_another_staging_file_at_the_same_path_is_loaded(spark, scratch):
+    from dossier.plans.staging import staging_reload
+
+    path = f"{scratch}/leftover.csv"
+    target = report_target(spark, f"{scratch}/reports")
+    for version_id in (2, 3):
+        batch = spark.createDataFrame([report(version_id)], REPORTS).select(*REPORT_RECORD.fieldNames())
+        staging_csv.csv_overwrite(batch, path)
+        staging_reload(spark, path, target, LOADED)
+    assert sorted(r.version_id for r in target.read().collect()) == [2, 3]
+    staging_reload(spark, path, target, LOADED)
+    assert spark.read.parquet(f"{target.path}_staging_ledger").count() == 2
+
+
+def test_bundle_members_come_in_bounded_batches_and_bad_bundles_have_a_reason(spark):
+    from dossier.schemas import BINARY_FILES
+    from dossier.sources.archives import unreadable_bundles
+
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        for i in range(30):
+            archive.writestr(f"{i}.pdf", bytes([i]) * 1000)
+    rows = [("a.zip", LOADED, 1, buffer.getvalue()), ("b.zip", LOADED, 1, b"not a bundle"), ("c.zip", LOADED, 1, None)]
+    bundles = spark.createDataFrame(rows, BINARY_FILES)
+    found = {r.name: bytes(r.content) for r in archive_expand(bundles, batch_bytes=2500).collect()}
+    assert found == {f"{i}.pdf": bytes([i]) * 1000 for i in range(30)}
+    assert {tuple(r) for r in unreadable_bundles(bundles).collect()} == {("b.zip", "not_a_zip_file"), ("c.zip", "no_content")}
