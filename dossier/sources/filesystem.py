@@ -28,3 +28,20 @@ def signature(uri: str) -> str:
     found = [info] if info.type == pafs.FileType.File else fs.get_file_info(pafs.FileSelector(path, recursive=True))
     files = sorted((file.path, file.size, file.mtime_ns) for file in found if file.type == pafs.FileType.File)
     return hashlib.sha256(repr(files).encode()).hexdigest()
+
+
+def write_text(uri: str, text: str) -> None:
+    fs, path = open_fs(uri)
+    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(path) as stream:
+        stream.write(text.encode())
+
+
+def read_texts(uri: str) -> dict[str, str]:
+    """The files in a folder by name; none if it is absent."""
+    fs, path = open_fs(uri)
+    found = {}
+    for file in fs.get_file_info(pafs.FileSelector(path, allow_not_found=True)):
+        with fs.open_input_stream(file.path) as stream:
+            found[file.base_name] = stream.read().decode()
+    return found

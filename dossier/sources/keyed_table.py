@@ -9,14 +9,16 @@ union over the touched partitions, staged under the shared work folder
 written back with dynamic partition overwrite.  A batch of only new
 keys (the usual daily load) is appended to the touched partitions instead.
 The table has a single writer and a change is not atomic across
-partitions; replaying the same change is harmless, since its keys then
-exist and the merge path replaces them with the same rows.  The only values
+partitions.  What is to be written is complete in the work folder first,
+and noted beside the table, so the next load finishes an interrupted change
+before it reads or writes anything (``recover``).  The only values
 brought to the driver are the partition values a change touches, bounded by
 the table's partition count.
 """
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dossier.session import new_run_dir
-from dossier.sources.filesystem import exists
+from dossier.sources.filesystem import exists, read_texts, write_text
 
 BUCKET = "bucket"
 
@@ -92,8 +94,34 @@ class KeyedTable:
         """Write ``df`` under a fresh work folder and read it back (cuts lineage)."""
         staged = new_run_dir(self.spark, label)
         self._write(df, staged, "errorifexists")
+        return self._read_staged(staged)
+
+    def _read_staged(self, staged: str) -> DataFrame:
         return self.spark.read.schema(self._stored_schema()).parquet(staged)
 
+    def _overwrite(self, df: DataFrame, label: str, whole_table: bool = False) -> None:
+        """Replace the partitions that ``df`` has rows in, or the whole table, by ``df``."""
+        staged = new_run_dir(self.spark, label)
+        self._write(df, staged, "errorifexists")
+        change = f"{self.path}_changes/{staged.rsplit('/', 1)[-1]}"
+        write_text(f"{change}.begun", json.dumps([staged, whole_table]))
+        self._finish(change, staged, whole_table)
+
+    def _finish(self, change: str, staged: str, whole_table: bool) -> None:
+        if whole_table:
+            self.create(self._read_staged(staged), replace=True)
+        else:
+            self._write(self._read_staged(staged), self.path, "overwrite")
+        write_text(f"{change}.done", "")
+
+    def recover(self) -> None:
+        """Finish a change that was interrupted; call it only where no other writer is at work."""
+        notes = read_texts(f"{self.path}_changes")
+        for name in sorted(notes):
+            change = name.removesuffix(".begun")
+            if name.endswith(".begun") and f"{change}.done" not in notes:
+                self._finish(f"{self.path}_changes/{change}", *json.loads(notes[name]))
+
     # -- reads ----------------------------------------------------------------------
     def exists(self) -> bool:
         return exists(self.path)
@@ -105,7 +133,11 @@ class KeyedTable:
         return self.spark.read.schema(self._stored_schema()).parquet(self.path).select(*self.schema.fieldNames())
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The table's rows in the partitions that may hold ``keys``, given by some of the key columns."""
+        """The table's rows in the partitions that may hold ``keys``, given by some of the key columns.
+
+        For loads that are about to change the table: finishes an interrupted change first.
+        """
+        self.recover()
         if not self.exists():
             return self.read()
         columns = [c for c in self.partition_cols if c in keys.columns or (c == BUCKET and self.bucket_of in keys.columns)]
@@ -166,6 +198,7 @@ class KeyedTable:
         batch is staged first unless ``batch_is_stable`` says it was read
         from a written table (re-reading it then gives the same rows).
         """
+        self.recover()
         batch = batch.select(*self.schema.fieldNames())
         rejected = batch.filter(~self._key_not_null()).withColumn("reason", F.lit("null_key"))
         valid = batch.filter(self._key_not_null())
@@ -185,7 +218,7 @@ class KeyedTable:
                 self._write(staged, self.path, "append")
             else:
                 merged = existing.join(staged.select(*self.keys), list(self.keys), "left_anti").unionByName(staged)
-                self._write(self._stage(merged, "upsert-merge"), self.path, "overwrite")
+                self._overwrite(merged, "upsert-merge")
         return staged.select(*self.schema.fieldNames()), rejected
 
     def delete(self, key_values: DataFrame, column: str) -> DataFrame:
@@ -194,6 +227,7 @@ class KeyedTable:
         Touched partitions are rewritten.  Partitions left without rows can
         only vanish with the table's old files, so then the whole table is.
         """
+        self.recover()
         ids = key_values.select(column).dropna().distinct()
         if not self.exists():
             return ids
@@ -207,13 +241,12 @@ class KeyedTable:
         existing = current.filter(cond) if cond is not None else current
         remaining = self._stage(existing.join(ids, column, "left_anti"), "delete-rest")
         if not self.partition_cols:
-            self._write(remaining, self.path, "overwrite")
+            self._overwrite(remaining, "delete")
             return ids
         before = {tuple(r) for r in existing.select(*self.partition_cols).distinct().collect()}
         after = {tuple(r) for r in remaining.select(*self.partition_cols).distinct().collect()}
         if before == after:
-            self._write(remaining, self.path, "overwrite")
+            self._overwrite(remaining, "delete")
         else:
-            rest = remaining if cond is None else self._stage(current.join(ids, column, "left_anti"), "delete-rest")
-            self.create(rest, replace=True)
+            self._overwrite(remaining if cond is None else current.join(ids, column, "left_anti"), "delete", whole_table=True)
         return ids

@@ -214,3 +214,28 @@ def test_bundle_members_come_in_bounded_batches_and_bad_bundles_have_a_reason(sp
     found = {r.name: bytes(r.content) for r in archive_expand(bundles, batch_bytes=2500).collect()}
     assert found == {f"{i}.pdf": bytes([i]) * 1000 for i in range(30)}
     assert {tuple(r) for r in unreadable_bundles(bundles).collect()} == {("b.zip", "not_a_zip_file"), ("c.zip", "no_content")}
+
+
+def test_an_interrupted_merge_loses_nothing(spark, scratch, monkeypatch):
+    target = report_target(spark, f"{scratch}/reports").create(
+        spark.createDataFrame([report(1), report(2), report(3, "China")], REPORTS)
+    )
+    write = KeyedTable._write
+
+    def stop(self, df, path, mode):
+        if path == self.path and mode == "overwrite":
+            # As if the old files were gone and the new ones not yet written.
+            write(self, df.limit(1), path, mode)
+            raise RuntimeError("stopped")
+        write(self, df, path, mode)
+
+    monkeypatch.setattr(KeyedTable, "_write", stop)
+    try:
+        target.upsert(spark.createDataFrame([report(2, headline="new"), report(4)], REPORTS))
+    except RuntimeError:
+        pass
+    monkeypatch.undo()
+    assert target.read().count() < 4
+    target.upsert(spark.createDataFrame([report(5)], REPORTS))
+    got = sorted((r.country, r.version_id, r.headline) for r in target.read().collect())
+    assert got == [("China", 3, "h"), ("India", 1, "h"), ("India", 2, "new"), ("India", 4, "h"), ("India", 5, "h")]
