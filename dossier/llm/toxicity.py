@@ -16,8 +16,10 @@ SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6)
 CACHED_WORDS = 400_000
-# Standard deviations by which a word must be commoner in toxic documents to count.
-LEAST_DEVIATIONS = 2.0
+# Standard deviations by which a word must be commoner in toxic documents to count.  With few
+# toxic documents no word can reach that; then it must occur in this share of them, and in no clean one.
+LEAST_DEVIATIONS = 3.5
+LEAST_SHARE = 0.25
 # Probability that a document is toxic for a reason that no sentence shows.
 LEAK = 0.001
 
@@ -100,12 +102,14 @@ def train(
     id_col: str = "doc_id",
     text_col: str = "text",
     docs_per_label: int = 10_000,
+    vocabulary: int = 4000,
 ) -> ToxicityModel:
     """Learn from the ``docs`` that ``labels`` marks by id (label 1 is toxic, all others clean).
 
     About ``docs_per_label`` labels of each kind are drawn, so few that they
-    can be sent to the tasks that read the documents.  Words and stems that are
-    clearly commoner in toxic ones get a weight; the sample bounds them.  Null texts, ids and labels teach nothing;
+    can be sent to the tasks that read the documents.  The ``vocabulary``
+    words and stems that mark toxic ones most clearly get a weight, so
+    neither grows with the corpus.  Null texts, ids and labels teach nothing;
     without any documents all texts score near 0.
     """
     marks = labels.select(F.col(id_col).alias("id"), (F.col(label_col) == 1).cast("int").alias("label"))
@@ -130,7 +134,7 @@ def train(
     names = [
         row.name
         for row in counted.groupBy("name").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .filter(apart >= LEAST_DEVIATIONS).orderBy("name").collect()
+        .filter(apart >= min(LEAST_DEVIATIONS, (LEAST_SHARE * n_toxic) ** 0.5)).orderBy(F.desc(apart), "name").limit(vocabulary).collect()
     ]
     place = {name: i for i, name in enumerate(names)}
 
