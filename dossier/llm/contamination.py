@@ -12,6 +12,7 @@ from dossier.llm.common import per_batch
 
 # ASCII bytes other than digits and letters separate words; A to Z become lower case.
 _WORD_BYTES = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(256)).lower()
+RANGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
 def words(text: str | None) -> list[bytes]:
@@ -64,8 +65,9 @@ def windows(items: list[tuple[int, str | None]], window: int) -> list[WuManber]:
     Items with fewer words than a window are windows of their own length.
     """
     by_length: dict[int, dict[tuple[bytes, ...], set[int]]] = defaultdict(lambda: defaultdict(set))
+    shared: dict[bytes, bytes] = {}
     for number, text in items:
-        own = words(text)
+        own = [shared.setdefault(word, word) for word in words(text)]
         size = min(window, len(own))
         for start in range(len(own) - size + 1 if own else 0):
             by_length[size][tuple(own[start:start + size])].add(number)
@@ -100,7 +102,7 @@ def contamination(
     item_col: str = "item_id",
     item_text_col: str = "text",
     window: int = 10,
-    block_bytes: int = 16 << 20,
+    block_bytes: int = 4 << 20,
 ) -> DataFrame:
     """One row per document: its id, ``n_words``, ``hit_ranges`` and ``items``.
 
@@ -108,11 +110,13 @@ def contamination(
     occurrences of any ``window`` consecutive words of a benchmark item;
     ``items`` are the ids, as text and sorted, of the items found.
 
-    Test items are sent to the tasks in blocks of about ``block_bytes`` of
-    text, and documents are searched once for each block.  Null and empty texts have no
-    words.  Repeated items count once by id; items without an id are searched
-    under the id ``null``.  Repeated documents each keep a row.  An empty
-    benchmark finds nothing.  Other columns are not read.
+    The test items are split into blocks of about ``block_bytes`` of text.  A
+    task searches its documents for one block after the other and holds the
+    search tables of one block only (about 100 times its text); the plain text
+    of all items stays in memory.  Null and empty texts have no words.
+    Repeated items count once by id; items without an id are searched under
+    the id ``null``.  Repeated documents each keep a row.  An empty benchmark
+    finds nothing.  Other columns are not read.
     """
     context = docs.sparkSession.sparkContext
     items = benchmark.select(
@@ -125,44 +129,37 @@ def contamination(
         if size >= block_bytes:
             blocks.append(context.broadcast(block))
             block, size = [], 0
-    if block or not blocks:
+    if block:
         blocks.append(context.broadcast(block))
+    ready: dict[int, list[WuManber]] = {}
 
-    found = docs.select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(0).cast("long").alias("n_words"),
-        F.array().cast(RANGES).alias("hit_ranges"), F.array().cast("array<string>").alias("items"),
-    )
-    for sent in blocks:
-        found = _search(found, sent, window, keep_text=sent is not blocks[-1])
-    return found.select(F.col("id").alias(id_col), "n_words", "hit_ranges", "items")
-
-
-RANGES = "array<struct<start:long,end:long>>"
-
-
-def _search(docs: DataFrame, sent, window: int, keep_text: bool) -> DataFrame:
-    """Add what one block of test items finds to the ranges and items found so far."""
-    searchers: list[WuManber] = []
+    def searchers(number: int) -> list[WuManber]:
+        if number not in ready:
+            ready.clear()
+            ready[number] = windows([(i, text) for i, (_, text) in enumerate(blocks[number].value)], window)
+        return ready[number]
 
     def search(batch: pa.RecordBatch) -> pa.RecordBatch:
-        if not searchers:
-            searchers.extend(windows([(i, text) for i, (_, text) in enumerate(sent.value)], window))
-        counts, ranges, items = [], [], []
-        earlier = zip(batch["text"], batch["hit_ranges"].to_pylist(), batch["items"].to_pylist())
-        for text, old_ranges, old_items in earlier:
-            own = words(text.as_py())
-            spans, numbers = hits(own, searchers)
-            counts.append(len(own))
-            spans = merge(spans + [(r["start"], r["end"]) for r in old_ranges])
-            ranges.append([{"start": start, "end": end} for start, end in spans])
-            items.append(sorted({sent.value[i][0] for i in numbers}.union(old_items)))
-        text = batch["text"] if keep_text else pa.nulls(batch.num_rows, pa.string())
+        texts = batch.column(1)
+        ranges: list[list[tuple[int, int]]] = [[] for _ in texts]
+        found: list[set[str]] = [set() for _ in texts]
+        # The block whose tables are ready goes first.
+        for number in sorted(range(len(blocks)), key=lambda n: n not in ready):
+            own = searchers(number)
+            for i, text in enumerate(texts):
+                spans, numbers = hits(words(text.as_py()), own)
+                if spans:
+                    ranges[i] = merge(ranges[i] + spans)
+                    found[i].update(blocks[number].value[n][0] for n in numbers)
         columns = [
-            batch["id"], text, pa.array(counts, pa.int64()),
-            pa.array(ranges, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-            pa.array(items, pa.list_(pa.string())),
+            batch.column(0), pa.array([len(words(text.as_py())) for text in texts], pa.int64()),
+            pa.array([[{"start": a, "end": b} for a, b in own] for own in ranges], RANGES),
+            pa.array([sorted(own) for own in found], pa.list_(pa.string())),
         ]
-        return pa.RecordBatch.from_arrays(columns, batch.schema.names)
+        return pa.RecordBatch.from_arrays(columns, [id_col, "n_words", "hit_ranges", "items"])
 
-    id_type = docs.schema["id"].dataType.simpleString()
-    return per_batch(docs, search, f"id {id_type}, text string, n_words long, hit_ranges {RANGES}, items array<string>")
+    id_type = docs.schema[id_col].dataType.simpleString()
+    return per_batch(
+        docs.select(id_col, text_col), search,
+        f"`{id_col}` {id_type}, n_words long, hit_ranges array<struct<start:long,end:long>>, items array<string>",
+    )

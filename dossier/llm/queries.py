@@ -12,18 +12,14 @@ from pyspark.sql import functions as F
 
 from dossier.llm import (
     contamination, hard_negatives, language_id, language_model, line_dedup, merkle, mixing, repetition, secrets, simhash,
-    token_files, topk, toxicity,
+    token_files, topics, topk, toxicity,
 )
-from dossier.llm.common import fold, per_batch
+from dossier.llm.common import fold, per_batch, staged
 from dossier.session import new_run_dir
 
-# What a document is about, by the first pattern its text holds; prose if none.
-TOPICS = {"table": r" \| ", "licence": r"(?i)licen[cs]ed? ", "contact": r"[\w.]+@[\w-]+\.\w"}
-
 # Token shares of the training mix. Values that are not named share the rest.
 SOURCE_SHARES = {f"src{number}": 0.048 for number in range(20)}
 LANGUAGE_SHARES = {"en": 0.60, "de": 0.14, "fr": 0.14, "es": 0.11}
-TOPIC_SHARES = {"table": 0.02, "licence": 0.01}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,24 +79,30 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
-def topic(text: str) -> Column:
-    cases = F
-    for name, pattern in TOPICS.items():
-        cases = cases.when(F.col(text).rlike(pattern), name)
-    return cases.otherwise("prose")
+def with_topics(docs: DataFrame) -> DataFrame:
+    """Each document as ``row``, with its number of words and a topic learned from all of them, written once."""
+    described = topics.assign(docs, topics.train(docs))
+    return staged(described.withColumn("n_tokens", word_count("row.text")), "topics")
 
 
-def training_margins(source: str = "source", lang: str = "lang", text: str = "text") -> dict[str, mixing.Margin]:
+def training_margins(described: DataFrame) -> dict[str, mixing.Margin]:
+    """Targets for documents from ``with_topics``; small topics are raised within each language."""
+    language = mixing.Margin(F.col("row.lang"), LANGUAGE_SHARES)
     return {
-        "source_group": mixing.Margin(F.col(source), SOURCE_SHARES),
-        "language": mixing.Margin(F.col(lang), LANGUAGE_SHARES),
-        "topic": mixing.Margin(topic(text), TOPIC_SHARES),
+        "source_group": mixing.Margin(F.col("row.source"), SOURCE_SHARES),
+        "language": language,
+        "topic": mixing.evened(described, F.col("n_tokens"), language, F.col("topic")),
     }
 
 
+def training_mix(docs: DataFrame) -> DataFrame:
+    described = with_topics(docs)
+    return mixing.mix(described, F.col("n_tokens"), training_margins(described), id_col="row.doc_id")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling rate of each document for the training mix, and whether it is drawn."""
-    return mixing.mix(table(spark, folder, "documents"), word_count("text"), training_margins())
+    return training_mix(table(spark, folder, "documents"))
 
 
 def tokenizer_file() -> str:

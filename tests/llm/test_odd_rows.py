@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dossier.llm import (
-    contamination, language_id, language_model, line_dedup, mixing, queries, secrets, simhash, token_files, toxicity,
+    contamination, language_id, language_model, line_dedup, queries, secrets, simhash, token_files, toxicity,
 )
 from dossier.llm.common import staged
 from dossier.session import new_run_dir
@@ -56,7 +56,7 @@ def found_in_benchmark(docs):
 OPERATORS = {
     "secrets": secrets.secret_findings,
     "contamination": found_in_benchmark,
-    "mixing": lambda docs: mixing.mix(docs, queries.word_count("text"), queries.training_margins()),
+    "mixing": queries.training_mix,
     "tokens": tokens,
     "lines": line_dedup.remove_repeated_blocks,
     "toxicity": toxic,
