@@ -62,8 +62,10 @@ def sample_to_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     out together, but different texts without an id, or with a repeated one,
     are not.  Null texts follow the rate of their source and language.
     """
-    rate = mixing.sampling_rate(docs, queries.word_count("text"), queries.training_margins())
-    return docs.filter(mixing.drawn(F.struct("doc_id", F.md5("text")), rate))
+    described = queries.with_topics(docs)
+    rate = mixing.sampling_rate(described, F.col("n_tokens"), queries.training_margins(described))
+    key = F.struct("row.doc_id", F.md5("row.text").alias("text_hash"))
+    return described.filter(mixing.drawn(key, rate)).select("row.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
