@@ -37,6 +37,8 @@ def per_batch(
             rows = max(1, batch.num_rows * most_bytes // max(batch.nbytes, most_bytes))
             for first in range(0, batch.num_rows, rows):
                 yield work(batch.slice(first, rows))
+        # Reused workers would hold freed memory through later stages.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

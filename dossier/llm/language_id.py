@@ -34,6 +34,8 @@ OTHER_SCRIPT = len(SCRIPTS) + 1
 GRAMS = 1 << 17
 OUT_OF_SCRIPT = 50.0
 CELLS_AT_ONCE = 8_000_000
+# The letter arrays of a slice take some 30 times its text.
+SLICE_BYTES = 2 << 20
 
 
 @cache
@@ -157,7 +159,7 @@ def train(docs: DataFrame, text_col: str, label_col: str, docs_per_language: int
         columns = list(zip(*rows)) or [[]] * 4
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    counted = per_batch(sample, count, "label string, kind string, value long, n long")
+    counted = per_batch(sample, count, "label string, kind string, value long, n long", most_bytes=SLICE_BYTES)
     found = counted.groupBy("label", "kind", "value").agg(F.sum("n").alias("n")).collect()
     languages = sorted({row.label for row in found})
     place = {language: i for i, language in enumerate(languages)}
@@ -208,7 +210,7 @@ def label_languages(
     return per_batch(
         docs.select(id_col, text_col), predict,
         f"`{id_col}` {id_type}, lang_pred string, score double, spans array<struct<lang:string,start:long,end:long>>",
-        most_bytes=2 << 20,
+        most_bytes=SLICE_BYTES,
     )
 
 
