@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,6 +24,31 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_kept: dict[tuple, Any] = {}
+
+
+def kept_in_worker(build: Callable[..., Any], *arguments: Any) -> Any:
+    """``build(*arguments)``, which a Python worker keeps from task to task until it gets other work."""
+    key = (build, arguments)
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = build(*arguments)
+    return _kept[key]
+
+
+def drop_kept() -> None:
+    """Forget what ``kept_in_worker`` keeps, so that reused workers do not hold it through later stages."""
+    _kept.clear()
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system, which a reused worker would otherwise hold while it waits."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this call.
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def per_batch(
     df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, most_bytes: int = 8 << 20
 ) -> DataFrame:
@@ -33,12 +60,12 @@ def per_batch(
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop_kept()
         for batch in batches:
             rows = max(1, batch.num_rows * most_bytes // max(batch.nbytes, most_bytes))
             for first in range(0, batch.num_rows, rows):
                 yield work(batch.slice(first, rows))
-        # Reused workers would hold freed memory through later stages.
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
 
     return df.mapInArrow(run, schema)
 

@@ -6,7 +6,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain, filterfalse
 
 import numpy as np
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
+from dossier.llm.common import give_back_memory, kept_in_worker
 from dossier.session import ship_package
 
 RECENT_WORDS = 200_000
@@ -95,12 +95,6 @@ class Encoder:
             self.recent[word] = array("i", encoding.ids).tobytes()
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(tokenizer_json: str, end_id: int) -> Encoder:
-    """One encoder for all tasks of a Python worker, which so remembers words from task to task."""
-    return Encoder(tokenizer_json, end_id)
-
-
 def write_token_files(
     docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text"
 ) -> None:
@@ -127,7 +121,9 @@ def write_token_files(
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = worker_encoder(tokenizer_json, end_id), TaskContext.get().partitionId(), 0
+        # Kept for all tasks of a Python worker, it remembers words from task to task.
+        encoder = kept_in_worker(Encoder, tokenizer_json, end_id)
+        part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             size = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, SLICE_BYTES))
             for first in range(0, batch.num_rows, size):
@@ -140,6 +136,7 @@ def write_token_files(
                 ]
                 before += int(ends[-1])
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "part", "start", "n_tokens", "token_ids"])
+        give_back_memory()
 
     encoded = ordered.mapInArrow(encode, f"doc_id {id_type}, part int, start long, n_tokens long, token_ids array<int>")
     (
