@@ -187,6 +187,17 @@ def test_reads_for_a_batch_touch_only_its_partitions(spark, scratch):
     assert target.read_matching(batch.limit(0)).count() == 0
 
 
+def test_a_batch_may_touch_thousands_of_partitions(spark, scratch):
+    target = report_target(spark, f"{scratch}/reports", id_range=10).create(
+        spark.createDataFrame([report(15), report(39_995, "China"), report(70_000)], REPORTS)
+    )
+    batch = spark.range(0, 40_000, 10).select(
+        F.explode(F.array(F.lit("India"), F.lit("China"))).alias("country"), F.col("id").alias("version_id")
+    )
+    assert sorted(r.version_id for r in target.read_matching(batch).collect()) == [15, 39_995]
+    assert sorted(r.version_id for r in target.read_matching(batch.select("version_id")).collect()) == [15, 39_995]
+
+
 def test_another_staging_file_at_the_same_path_is_loaded(spark, scratch):
     from dossier.plans.staging import staging_reload
 
