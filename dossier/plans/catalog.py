@@ -14,7 +14,7 @@ from dossier.schemas import CATALOG_COLUMNS, REPORT_CATALOG
 from dossier.sources.keyed_table import KeyedTable
 
 
-def catalog_table(spark: SparkSession, path: str, id_range: int = 250_000) -> KeyedTable:
+def catalog_table(spark: SparkSession, path: str, id_range: int = 10_000_000) -> KeyedTable:
     """The report catalog, divided like the target table; a key may have several rows."""
     return KeyedTable(
         spark, path, REPORT_CATALOG, keys=("country", "version_id"), partition_by=("country",),
