@@ -17,30 +17,32 @@ def _with_words(docs: DataFrame, text_col: str) -> DataFrame:
 
 
 def train(
-    docs: DataFrame, text_col: str = "text", topics: int = 8, sample_rows: int = 10_000, word_slots: int = 1 << 13,
-    seed: int = 0,
+    docs: DataFrame, text_col: str = "text", topics: int = 8, word_slots: int = 1 << 13, seed: int = 0
 ) -> PipelineModel | None:
-    """Learn ``topics`` groups of documents that use the same words.
+    """Learn ``topics`` groups of documents that use the same words, from all documents.
 
-    Learns from about ``sample_rows`` rows drawn at random from all of them.
-    Words are hashed to ``word_slots`` places and count less the more documents
-    hold them.  Null texts teach nothing; without any text there is no model.
+    Words are hashed to ``word_slots`` places and count less the more texts
+    hold them.  A repeated text is read once but counts as often as it occurs.
+    Null texts teach nothing; without any text there is no model.
     """
-    texts = docs.select(text_col).dropna()
-    share = min(1.0, sample_rows / max(1, texts.count()))
-    drawn = _with_words(texts.sample(share, seed), text_col).select("words")
-    # In one order, so that the same sample gives the same topics however it was stored.
-    sample = staged(drawn.repartition(1).sortWithinPartitions("words"), "topics")
-    if sample.isEmpty():
+    counts = HashingTF(inputCol="words", outputCol="counts", numFeatures=word_slots)
+    known = counts.transform(_with_words(docs.select(text_col).dropna(), text_col))
+    # Grouped and sorted by a hash of the text, so the rows come in the same order however they were stored.
+    texts = staged(
+        known.groupBy(F.md5(f"row.{text_col}").alias("key"))
+        .agg(F.any_value("counts").alias("counts"), F.count("*").cast("double").alias("copies"))
+        .sortWithinPartitions("key"),
+        "topics",
+    )
+    if texts.isEmpty():
         return None
     steps = [
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=word_slots),
         IDF(inputCol="counts", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
         # Row by row, which suits sparse rows and also works with fewer distinct texts than topics.
-        KMeans(featuresCol="features", predictionCol="topic", k=topics, seed=seed, solver="row"),
+        KMeans(featuresCol="features", predictionCol="topic", weightCol="copies", k=topics, seed=seed, solver="row"),
     ]
-    return Pipeline(stages=steps).fit(sample)
+    return PipelineModel([counts, *Pipeline(stages=steps).fit(texts).stages])
 
 
 def assign(docs: DataFrame, model: PipelineModel | None, text_col: str = "text") -> DataFrame:

@@ -44,3 +44,11 @@ def test_small_topics_are_raised_and_languages_keep_their_shares(described):
     small, large = counts.idxmin(), counts.idxmax()
     raised = topic.shares[f"en {small}"] / topic.shares[f"en {large}"]
     assert raised == pytest.approx(1.5 * counts[small] / counts[large])
+
+
+def test_topics_are_learned_from_every_document(spark):
+    rare = spark.range(3).select(F.lit(" ".join(SUBJECTS["music"])).alias("text"))
+    common = spark.range(30_000).select(F.concat(F.lit("flour butter oven bake dough "), F.col("id") % 50).alias("text"))
+    model = topics.train(common.unionByName(rare), topics=2)
+    # The weight of words knows every different text: fifty common ones, which read alike, and the rare one.
+    assert model.stages[1].numDocs == 51
