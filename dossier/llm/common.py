@@ -9,6 +9,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dossier.session import new_run_dir, ship_package
 
@@ -50,7 +51,7 @@ def give_back_memory() -> None:
 
 
 def per_batch(
-    df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, most_bytes: int = 8 << 20
+    df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | T.StructType, most_bytes: int = 8 << 20
 ) -> DataFrame:
     """``work`` applied to the Arrow batches of ``df`` in the tasks that hold them.
 

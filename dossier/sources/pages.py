@@ -3,7 +3,8 @@
 Page status is decided JVM-side with regular expressions.  Header and grid
 rows come from one pass of the standard library's ``html.parser`` inside
 ``mapInArrow``: pages cross into Python once, in Arrow batches, and only the
-columns the parser needs are sent.
+columns the parser needs are sent.  A few megabytes of pages are parsed at a
+time, which bounds a worker's memory however many pages a task holds.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dossier.config import DEFAULT_COUNTRY_ALIASES, DEFAULT_GRID_ID
+from dossier.llm.common import per_batch
 from dossier.session import checkpointed
 
 # Cell class prefixes of the grid ("<name>-column") and the text column each fills.
@@ -226,34 +228,33 @@ def _arrow_parse(grid_id: str, carried: tuple[str, ...]):
         [pa.field("row_idx", pa.int32())] + [pa.field(f, pa.string()) for f in GRID_FIELDS]
     )
 
-    def run(batches):
-        for batch in batches:
-            html = batch.column(batch.schema.get_field_index("html")).to_pylist()
-            status = batch.column(batch.schema.get_field_index("status")).to_pylist()
-            labels, values, errors, rows, linked = [], [], [], [], []
-            for h, s in zip(html, status):
-                try:
-                    label, value, found, last = parse_page(h, grid_id, s == "results")
-                    err = None
-                except Exception as exc:  # a malformed page is reported, never fatal
-                    label, value, found, last, err = None, None, [], None, f"{type(exc).__name__}: {exc}"
-                labels.append(label)
-                values.append(value)
-                errors.append(err)
-                rows.append(found)
-                linked.append(last)
-            names = [n for n, _ in PASSTHROUGH] + list(carried)
-            arrays = [batch.column(batch.schema.get_field_index(n)) for n in names]
-            arrays += [
-                pa.array(labels, pa.string()), pa.array(values, pa.string()), pa.array(errors, pa.string()),
-                pa.array(rows, pa.list_(row_type)), pa.array(linked, pa.int64()),
-            ]
-            yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema(
-                [pa.field(n, a.type) for n, a in zip(names, arrays)]
-                + [pa.field("scope_label", pa.string()), pa.field("scope_value", pa.string()),
-                   pa.field("parse_error", pa.string()), pa.field("rows", pa.list_(row_type)),
-                   pa.field("last_linked_page", pa.int64())]
-            ))
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        html = batch.column(batch.schema.get_field_index("html"))
+        status = batch.column(batch.schema.get_field_index("status"))
+        labels, values, errors, rows, linked = [], [], [], [], []
+        for h, s in zip(html, status):
+            try:
+                label, value, found, last = parse_page(h.as_py(), grid_id, s.as_py() == "results")
+                err = None
+            except Exception as exc:  # a malformed page is reported, never fatal
+                label, value, found, last, err = None, None, [], None, f"{type(exc).__name__}: {exc}"
+            labels.append(label)
+            values.append(value)
+            errors.append(err)
+            rows.append(found)
+            linked.append(last)
+        names = [n for n, _ in PASSTHROUGH] + list(carried)
+        arrays = [batch.column(batch.schema.get_field_index(n)) for n in names]
+        arrays += [
+            pa.array(labels, pa.string()), pa.array(values, pa.string()), pa.array(errors, pa.string()),
+            pa.array(rows, pa.list_(row_type)), pa.array(linked, pa.int64()),
+        ]
+        return pa.RecordBatch.from_arrays(arrays, schema=pa.schema(
+            [pa.field(n, a.type) for n, a in zip(names, arrays)]
+            + [pa.field("scope_label", pa.string()), pa.field("scope_value", pa.string()),
+               pa.field("parse_error", pa.string()), pa.field("rows", pa.list_(row_type)),
+               pa.field("last_linked_page", pa.int64())]
+        ))
 
     return run
 
@@ -273,7 +274,7 @@ def parse_pages(pages: DataFrame, grid_id: str = DEFAULT_GRID_ID, carry: dict |
     )
     extra = [prepared.schema[name] for name in carry]
     schema = T.StructType(PARSED_PAGE.fields[: len(PASSTHROUGH)] + extra + PARSED_PAGE.fields[len(PASSTHROUGH):])
-    return prepared.mapInArrow(_arrow_parse(grid_id, tuple(carry)), schema)
+    return per_batch(prepared, _arrow_parse(grid_id, tuple(carry)), schema)
 
 
 def scope_ok_column(aliases=DEFAULT_COUNTRY_ALIASES) -> Column:

@@ -120,3 +120,18 @@ def test_quarantine_reasons(spark):
     df = spark.createDataFrame(rows, RESULT_PAGES)
     got = {r.page_id: r.reason for r in pages.page_quarantine(df).collect()}
     assert got == {2: "duplicate_capture", 3: "scope_mismatch", 4: "unreadable"}
+
+
+def test_pages_are_parsed_a_few_megabytes_at_a_time(spark, monkeypatch):
+    frame = type(spark.range(0))
+    given = []
+    monkeypatch.setattr(frame, "mapInArrow", lambda self, run, schema: given.append((self, run)) or self)
+    long_page = F.concat(F.lit("<p>"), F.repeat(F.lit("x"), 1 << 20), F.lit("</p>"))
+    pages.parse_pages(spark.range(40).select(
+        F.col("id").alias("page_id"), F.lit(1).cast("long").alias("run_id"), F.lit("India").alias("country"),
+        F.lit(1).alias("page_no"), F.current_timestamp().alias("captured_at"), long_page.alias("html"),
+    ))
+    (prepared, run), = given
+    [batch] = prepared.toArrow().combine_chunks().to_batches()
+    parsed = [part.num_rows for part in run(iter([batch]))]
+    assert sum(parsed) == 40 and max(parsed) <= 8
