@@ -94,6 +94,16 @@ def test_object_store_writes_and_keeps(spark, scratch):
     assert not safe_key("a//b") and not safe_key("/abs") and safe_key("Hong Kong/-1/5.pdf")
 
 
+def test_named_objects_are_read_without_listing_the_store(spark, scratch):
+    store = ObjectStore(f"{scratch}/store")
+    docs = spark.createDataFrame([("a/1.pdf", b"one"), ("a/2.pdf", b"two"), ("b/3.pdf", b"three")], "object_key string, content binary")
+    store.put(docs).write.parquet(f"{scratch}/puts")
+    keys = spark.createDataFrame([("a/1.pdf",), ("b/3.pdf",), ("b/4.pdf",), ("../store/a/2.pdf",), ("a",), (None,)], "object_key string")
+    found = store.fetch(keys)
+    assert sorted((r.object_key, bytes(r.content)) for r in found.collect()) == [("a/1.pdf", b"one"), ("b/3.pdf", b"three")]
+    assert found.inputFiles() == []
+
+
 def test_archive_members(spark):
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:
