@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import os
-import re
-from array import array
 from collections.abc import Iterator
-from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -14,44 +11,47 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+from tokenizers import Tokenizer, pre_tokenizers
 
 from dossier.llm.common import give_back_memory, kept_in_worker
 from dossier.session import ship_package
 
-RECENT_WORDS = 200_000
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 8 << 20
 # Lower-case words of ASCII and western letters; "<" may begin a special token.
-PLAIN = re.compile("[!-;=-@\\[-~\u00df-\u00f6\u00f8-\u00ff]+")
+PLAIN = "^[!-;=-@\\[-~\u00df-\u00f6\u00f8-\u00ff]+$"
 # How the tokenizers divide such a word before they look for tokens.
-PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9]|[^a-z0-9\u00df-\u00f6\u00f8-\u00ff]+")
+PIECE = "'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9]|[^a-z0-9\u00df-\u00f6\u00f8-\u00ff]+"
 END_OF_PIECE = "</w>"
 
 
+def regrouped(lists: pa.ListArray, offsets: pa.Array) -> pa.ListArray:
+    """``lists`` joined into longer ones, which begin and end at the given ``offsets`` of lists."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
+
+
 class Encoder:
-    """Encode texts word by word, each distinct word once while it is remembered.
+    """Encode texts column by column, each distinct word and piece of a slice once.
 
     White space never becomes a token or joins one with the tokenizers this
     is made for, which ignore case, divide words as ``PIECE`` does and mark
     the last token of each piece.  The ids of a text are those of its words in
-    a row.  Plain words are cut here and sent together to a copy of the
-    tokenizer that only merges; all others take the whole tokenizer.
+    a row.  Plain words are cut here and sent together to a tokenizer that
+    only merges, with the same model; all others take the whole tokenizer.
+    No words are kept from slice to slice, so memory does not grow with them.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.merger = Tokenizer.from_str(tokenizer_json)
-        self.merger.normalizer = normalizers.Sequence([])
-        self.merger.pre_tokenizer = pre_tokenizers.Sequence(
-            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
-        )
+        self.merger = Tokenizer(self.tokenizer.model)
+        self.merger.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        # The model's signs for the bytes of western letters; those of ASCII stand for themselves.
+        signs = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.signs = {number: signs.pre_tokenize_str(chr(number))[0][0] for number in range(0xDF, 0x100)}
         vocabulary = self.merger.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[number for token, number in vocabulary.items() if token.endswith(END_OF_PIECE)]] = True
         self.end_id = end_id
-        self.pieces: dict[str, bytes] = {}
-        self.recent: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text closed by the end id, and how many each has."""
@@ -59,40 +59,40 @@ class Encoder:
         # Special tokens are told by their case.
         words = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<"), texts, pc.ascii_lower(texts)))
         coded = words.flatten().dictionary_encode()
-        encoded = self._words(coded.dictionary.cast(pa.binary()).to_pylist())
-        ends = np.cumsum([0, *map(len, encoded)]) // 4
-        by_word = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(encoded), np.int32))
-        ids = by_word.take(coded.indices)
+        ids = self._words(coded.dictionary).take(coded.indices)
         bounds = ids.offsets.to_numpy()[words.offsets.to_numpy()]
         return np.insert(ids.flatten().to_numpy(), bounds[1:], self.end_id), np.diff(bounds) + 1
 
-    def _words(self, words: list[bytes]) -> list[bytes]:
-        """Ids of distinct words as 32-bit integers."""
-        if len(self.recent) > RECENT_WORDS:
-            self.recent = {}
-        self._learn(list(filterfalse(self.recent.__contains__, words)))
-        return [self.recent[word] for word in words]
-
-    def _learn(self, words: list[bytes]) -> None:
-        plain, others = {}, []
-        for word in words:
-            if PLAIN.fullmatch(text := word.decode()):
-                plain[word] = PIECE.findall(text)
-            else:
-                others.append(word)
-        if len(self.pieces) > RECENT_WORDS:
-            self.pieces = {}
-        new = list(set(chain.from_iterable(plain.values())).difference(self.pieces))
-        ids = np.array(self.merger.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, np.int32)
-        found, start = ids.tobytes(), 0
-        for piece, end in zip(new, ((np.flatnonzero(self.closes[ids]) + 1) * 4).tolist(), strict=True):
-            self.pieces[piece] = found[start:end]
-            start = end
-        for word, own in plain.items():
-            self.recent[word] = b"".join([self.pieces[piece] for piece in own])
-        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in others], add_special_tokens=False)
-        for word, encoding in zip(others, encoded):
-            self.recent[word] = array("i", encoding.ids).tobytes()
+    def _words(self, words: pa.StringArray) -> pa.ListArray:
+        """The ids of each word."""
+        plain = pc.match_substring_regex(words, PLAIN)
+        other = pc.invert(plain)
+        encoded = pa.concat_arrays([self._plain(words.filter(plain)), self._other(words.filter(other))])
+        places = np.concatenate([np.flatnonzero(plain), np.flatnonzero(other)])
+        return encoded.take(pa.array(np.argsort(places)))
+
+    def _plain(self, words: pa.StringArray) -> pa.ListArray:
+        spaced = pc.ascii_rtrim(pc.replace_substring_regex(words, PIECE, r"\0 "), " ")
+        pieces = pc.split_pattern(spaced, " ")
+        coded = pieces.flatten().dictionary_encode()
+        # In small parts, because the tokenizer needs some hundred bytes for each piece.
+        parts = [coded.dictionary[i:i + 10_000] for i in range(0, len(coded.dictionary), 10_000)]
+        ids = np.concatenate([np.zeros(0, np.int32), *map(self._merge, parts)])
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        if len(ends) != len(coded.dictionary):
+            raise ValueError("the tokenizer does not mark the last token of each piece")
+        by_piece = pa.ListArray.from_arrays(pa.array(np.insert(ends, 0, 0), pa.int32()), ids)
+        return regrouped(by_piece.take(coded.indices), pieces.offsets)
+
+    def _merge(self, pieces: pa.StringArray) -> np.ndarray:
+        text = " ".join(pieces.to_pylist())
+        text = text if text.isascii() else text.translate(self.signs)
+        encoded = self.merger.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded[0].ids, np.int32)
+
+    def _other(self, words: pa.StringArray) -> pa.ListArray:
+        encoded = self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encoded], pa.list_(pa.int32()))
 
 
 def write_token_files(
@@ -121,7 +121,7 @@ def write_token_files(
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Kept for all tasks of a Python worker, it remembers words from task to task.
+        # Kept for all tasks of a Python worker, because reading a tokenizer takes long.
         encoder = kept_in_worker(Encoder, tokenizer_json, end_id)
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
