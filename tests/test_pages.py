@@ -4,9 +4,11 @@ import datetime as dt
 import html
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from dossier import jobs
 from dossier.schemas import RESULT_PAGES
 from dossier.sources import pages
 from dossier.sources.tables import Tables
@@ -135,3 +137,15 @@ def test_pages_are_parsed_a_few_megabytes_at_a_time(spark, monkeypatch):
     [batch] = prepared.toArrow().combine_chunks().to_batches()
     parsed = [part.num_rows for part in run(iter([batch]))]
     assert sum(parsed) == 40 and max(parsed) <= 8
+
+
+def test_jobs_send_pages_to_python_in_small_batches(spark, data_root):
+    jobs.page_status(spark, os.path.join(data_root, "odd"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    long_pages = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("html"))
+    sent = [r.bytes for r in long_pages.mapInArrow(sizes, "bytes long").collect()]
+    assert sum(sent) >= 40 << 20 and max(sent) <= 6 << 20
